@@ -38,13 +38,27 @@ def bucket_labels(value: str | Column, bounds: Sequence[tuple[float, str]], defa
     return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
-def float_text(value: str | Column) -> Column:
-    """Shortest decimal text that reads back as the same single-precision value.
+FLOAT_MAX_DECIMALS = 12
 
-    Spark's FLOAT to STRING cast already prints the shortest round-trip form
-    (``0.0``, ``-34.5065``); this helper names that rule.
+
+def float_text(value: str | Column, max_decimals: int = FLOAT_MAX_DECIMALS) -> Column:
+    """Shortest plain decimal text that reads back as the same single-precision value.
+
+    For d = 0, 1, 2, ... the value is rounded to d decimal places (the nearest
+    d-place decimal, so if it does not read back as the same float no d-place
+    text does); the first d that round-trips wins.  Whole numbers keep one
+    decimal (``0.0``).  This does not depend on the JVM's float printer.
     """
-    return _col(value).cast("float").cast("string")
+    v = _col(value).cast("float")
+    exact = v.cast("double")
+    choice = None
+    for d in range(max_decimals + 1):
+        text = exact.cast(f"decimal(38,{d})").cast("string")
+        if d == 0:
+            text = F.concat(text, F.lit(".0"))
+        hit = text.try_cast("float") == v
+        choice = F.when(hit, text) if choice is None else choice.when(hit, text)
+    return F.when(v.isNotNull(), choice.otherwise(v.cast("string")))
 
 
 def canonical_pair(a: str | Column, b: str | Column) -> tuple[Column, Column]:
