@@ -142,3 +142,23 @@ def sorted_joined_list(values: Column, sep: str = ",") -> Column:
     """Aggregate: values sorted ascending and joined as text (repeats kept)."""
     return F.array_join(F.transform(F.sort_array(F.collect_list(values)),
                                     lambda x: x.cast("string")), sep)
+
+
+def with_positions(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in a total order without pulling them into one task.
+
+    Rows are range-partitioned by the order and sorted within partitions; each
+    partition's row count gives the offset of its first row (a tiny table of
+    one row per partition), and a row's position is that offset plus its
+    number inside its partition.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ordered.withColumn("__pid", F.spark_partition_id())
+    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
+    local = Window.partitionBy("__pid").orderBy(*order)
+    numbered = tagged.withColumn("__local", F.row_number().over(local))
+    return (numbered.join(offsets.hint("broadcast"), "__pid")
+            .withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
+            .drop("__pid", "__local", "__off"))
