@@ -88,8 +88,11 @@ def parse_csv_lines(df: DataFrame, header_line: str | None, positions: list[int]
     ddl = ", ".join(f"f{i} string" for i in range(width))
     kept = df if header_line is None else df.where(F.col(text) != header_line)
     kept = kept.where(quote_aware_field_count(F.col(text), sep) >= min_fields)
-    parsed = kept.select(F.from_csv(F.col(text), ddl, {"sep": sep, "ignoreLeadingWhiteSpace": "false",
-                                                       "ignoreTrailingWhiteSpace": "false"}).alias("r"))
+    # An unquoted empty field is NULL and a quoted one ("") the empty string;
+    # the NUL null marker keeps the reader from folding the two together.
+    options = {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "nullValue": "\u0000"}
+    parsed = kept.select(F.from_csv(F.col(text), ddl, options).alias("r"))
     return parsed.select(*[F.col(f"r.f{p}").alias(n) for p, n in zip(positions, names)])
 
 
@@ -136,13 +139,17 @@ def read_nested_delimited(spark: SparkSession, path: str, schema: T.StructType |
         elif isinstance(f.dataType, T.ArrayType):
             items = split_unescaped(cell, item_sep, escape)
             col = F.when(cell.isNotNull() & (cell != ""),
-                         F.transform(items, lambda x, dt=f.dataType.elementType: convert(x, dt)))
+                         F.transform(items, _converter(convert, f.dataType.elementType)))
         else:
             col = convert(cell, f.dataType)
         cols.append(col.alias(f.name))
     return raw.select(*cols)
 
 
+def _converter(convert, dtype: T.DataType):
+    return lambda x: convert(x, dtype)
+
+
 def escape_text(text: Column, specials: str, escape: str = "\\") -> Column:
     """Escape ``escape`` itself and each special character, for writing."""
     pattern = "([" + re.escape(escape + specials) + "])"
