@@ -8,13 +8,12 @@ lineage with ``checkpoint()`` (written under the session's checkpoint folder).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import strict_long
 from ..functions.tokens import drop_trailing_empty, field_split
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, scratch_path
 
 
 # --- adjacency text ----------------------------------------------------------
@@ -143,41 +142,40 @@ class RoundLimitReached(RuntimeError):
     """Raised when a frontier search still finds new vertices at its round limit."""
 
 
-def reachable(edges: DataFrame, starts: DataFrame, max_rounds: int = 10_000,
-              checkpoint_every: int = 10) -> DataFrame:
+def reachable(edges: DataFrame, starts: DataFrame, max_rounds: int = 10_000, work: str | None = None) -> DataFrame:
     """Breadth-first reachability from each start: rows (start, id, hops).
 
-    ``starts`` has one column ``start``.  Each round joins the frontier to the
-    edges, removes pairs already visited (left-anti join) and keeps the
-    distinct new pairs, which are exactly the vertices at the next hop count, so
-    cycles never repeat a row.  Lineage is checkpointed every few rounds; the
-    loop stops when no new vertex appears and raises
-    :class:`RoundLimitReached` if that has not happened after ``max_rounds``.
+    ``starts`` has one column ``start``.  Each round joins the current frontier
+    to the edges, drops pairs already visited (left-anti join against every
+    earlier round) and keeps the distinct new pairs, which are exactly the
+    vertices at the next hop count, so cycles never repeat a row.  Every round
+    is written as its own table ``hops=<k>`` under ``work`` (a fresh folder
+    under the checkpoint root by default) and read back, so plans stay the same
+    size whatever the depth and a lost executor never replays earlier rounds.
+    The loop stops when a round finds nothing and raises
+    :class:`RoundLimitReached` if new vertices still appear after
+    ``max_rounds``.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").distinct().checkpoint()
-    frontier = starts.select("start", F.col("start").alias("id")).distinct()
-    visited = frontier.withColumn("hops", F.lit(0))
-    visited = visited.checkpoint()
-    frontier = visited.select("start", "id")
+    work = work or scratch_path(spark, "reachable")
+    visited_path = f"{work}/visited"
+    pair_schema = "start string, id string"
+    links_path = f"{work}/links"
+    edges.select("src", "dst").distinct().write.parquet(links_path)
+    links = spark.read.parquet(links_path)
+    starts.select("start", F.col("start").alias("id")).distinct().write.parquet(f"{visited_path}/hops=0")
     hop = 0
     while True:
+        frontier = spark.read.schema(pair_schema).parquet(f"{visited_path}/hops={hop}")
+        if frontier.isEmpty():
+            break
         if hop >= max_rounds:
             raise RoundLimitReached(f"still finding vertices after {max_rounds} rounds")
+        seen = spark.read.schema(pair_schema).parquet(visited_path).select("start", "id")
         step = (frontier.join(links, frontier["id"] == links["src"])
                 .select("start", F.col("dst").alias("id")).distinct())
-        new = step.join(visited.select("start", "id"), ["start", "id"], "left_anti")
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        if new.isEmpty():
-            new.unpersist()
-            break
+        new = step.join(seen, ["start", "id"], "left_anti")
         hop += 1
-        previous = frontier
-        visited = visited.unionByName(new.withColumn("hops", F.lit(hop)))
-        if hop % checkpoint_every == 0:
-            visited = visited.checkpoint()
-        frontier = new
-        if hop > 1:
-            previous.unpersist()
-    return visited.select("start", "id", F.col("hops").cast("int").alias("hops"))
+        new.write.parquet(f"{visited_path}/hops={hop}")
+    result = spark.read.schema(pair_schema + ", hops int").parquet(visited_path)
+    return result.select("start", "id", F.col("hops").cast("int").alias("hops"))
\ No newline at end of file
