@@ -96,32 +96,54 @@ def parse_csv_lines(df: DataFrame, header_line: str | None, positions: list[int]
     return parsed.select(*[F.col(f"r.f{p}").alias(n) for p, n in zip(positions, names)])
 
 
-def split_unescaped(text: Column, sep: str, escape: str = "\\") -> Column:
-    """Split at ``sep`` unless it is preceded by ``escape``."""
-    return F.split(text, f"(?<!{re.escape(escape)}){re.escape(sep)}", -1)
+# Escaped characters are swapped for private-use code points while a line is
+# split, so a separator written as "\\," or "\\$" (or an escaped escape) never cuts.
+_PLACEHOLDER_BASE = 0xE000
 
 
-def unescape(text: Column, escape: str = "\\") -> Column:
-    return F.regexp_replace(text, re.escape(escape) + "(.)", "$1")
+def _placeholders(escape: str, specials: str) -> list[tuple[str, str]]:
+    chars = escape + "".join(c for c in specials if c != escape)
+    return [(c, chr(_PLACEHOLDER_BASE + i)) for i, c in enumerate(chars)]
+
+
+def protect_escapes(text: Column, escape: str = "\\", specials: str = ",$") -> Column:
+    """Replace each escaped character (escape + char) by its placeholder."""
+    out = text
+    for ch, mark in _placeholders(escape, specials):
+        out = F.replace(out, F.lit(escape + ch), F.lit(mark))
+    return out
+
+
+def restore_escapes(text: Column, escape: str = "\\", specials: str = ",$") -> Column:
+    """Turn placeholders back into the characters they stand for."""
+    out = text
+    for ch, mark in _placeholders(escape, specials):
+        out = F.replace(out, F.lit(mark), F.lit(ch))
+    return out
+
+
+NULL_MARKER = "\\N"
 
 
 def read_nested_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
-                          item_sep: str = "$", escape: str = "\\") -> DataFrame:
+                          item_sep: str = "$", escape: str = "\\", null_marker: str = NULL_MARKER) -> DataFrame:
     """Read delimited text whose struct fields and array items are split by ``item_sep``.
 
     Top-level fields are cut at unescaped ``sep``; a struct column's members and
-    an array column's items are cut at unescaped ``item_sep``.  Each cell is
-    converted to its declared type with ``try_cast``.  The expression tree is
+    an array column's items are cut at unescaped ``item_sep``.  A cell equal to
+    ``null_marker`` (``\\N``, as warehouses write NULL) is NULL; an empty array
+    cell is an empty array and an empty text cell the empty string.  Each cell
+    is converted to its declared type with ``try_cast``.  The expression tree is
     generated from the schema, so any mix of scalars, structs and arrays of
     scalars works.
     """
     st = _schema(schema)
     raw = spark.read.text(path)
-    fields = split_unescaped(F.col("value"), sep, escape)
+    specials = sep + item_sep
+    fields = F.split(protect_escapes(F.col("value"), escape, specials), re.escape(sep), -1)
 
     def convert(cell: Column, dtype: T.DataType) -> Column:
-        value = unescape(cell, escape)
-        value = F.when(value != "", value)
+        value = F.when(cell != null_marker, restore_escapes(cell, escape, specials))
         if isinstance(dtype, T.StringType):
             return value
         if isinstance(dtype, T.BooleanType):
@@ -132,25 +154,44 @@ def read_nested_delimited(spark: SparkSession, path: str, schema: T.StructType |
     cols = []
     for i, f in enumerate(st.fields):
         cell = F.get(fields, i)
+        present = cell.isNotNull() & (cell != null_marker)
         if isinstance(f.dataType, T.StructType):
-            items = split_unescaped(cell, item_sep, escape)
+            items = F.split(cell, re.escape(item_sep), -1)
             members = [convert(F.get(items, j), sf.dataType).alias(sf.name) for j, sf in enumerate(f.dataType.fields)]
-            col = F.when(cell.isNotNull() & (cell != ""), F.struct(*members))
+            col = F.when(present, F.struct(*members))
         elif isinstance(f.dataType, T.ArrayType):
-            items = split_unescaped(cell, item_sep, escape)
-            col = F.when(cell.isNotNull() & (cell != ""),
-                         F.transform(items, _converter(convert, f.dataType.elementType)))
+            items = F.when(cell == "", F.array().cast(T.ArrayType(T.StringType()))).otherwise(
+                F.split(cell, re.escape(item_sep), -1))
+            col = F.when(present, F.transform(items, _converter(convert, f.dataType.elementType)))
         else:
             col = convert(cell, f.dataType)
         cols.append(col.alias(f.name))
     return raw.select(*cols)
 
 
+def write_nested_cell(value: Column, dtype: T.DataType, item_sep: str = "$", specials: str = ",$",
+                      null_marker: str = NULL_MARKER) -> Column:
+    """Format one column for :func:`read_nested_delimited` (the inverse mapping)."""
+    def scalar(v: Column) -> Column:
+        return F.coalesce(escape_text(v.cast("string"), specials), F.lit(null_marker))
+
+    if isinstance(dtype, T.StructType):
+        inner = F.concat_ws(item_sep, *[scalar(value[f.name]) for f in dtype.fields])
+    elif isinstance(dtype, T.ArrayType):
+        inner = F.array_join(F.transform(value, lambda x: scalar(x)), item_sep)
+    else:
+        return scalar(value)
+    return F.when(value.isNull(), F.lit(null_marker)).otherwise(inner)
+
+
 def _converter(convert, dtype: T.DataType):
     return lambda x: convert(x, dtype)
 
 
 def escape_text(text: Column, specials: str, escape: str = "\\") -> Column:
     """Escape ``escape`` itself and each special character, for writing."""
-    pattern = "([" + re.escape(escape + specials) + "])"
-    return F.regexp_replace(text, pattern, re.escape(escape).replace("\\", "\\\\") + "$1")
+    out = F.replace(text, F.lit(escape), F.lit(escape + escape))
+    for ch in specials:
+        if ch != escape:
+            out = F.replace(out, F.lit(ch), F.lit(escape + ch))
+    return out
