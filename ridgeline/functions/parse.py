@@ -66,3 +66,9 @@ def is_missing(text: str | Column, sentinels: tuple[str, ...] = ("", "?")) -> Co
     """True when a value is NULL or, trimmed of spaces, one of ``sentinels``."""
     c = _col(text)
     return c.isNull() | F.trim(c).isin(*sentinels)
+
+
+def date_parts(date: str | Column) -> list[Column]:
+    """Year, ``yyyy-MM`` and month of a date column."""
+    d = _col(date)
+    return [F.year(d).alias("year"), F.date_format(d, "yyyy-MM").alias("month"), F.month(d).alias("month_of_year")]

@@ -57,3 +57,9 @@ def drop_trailing_empty(fields: Column) -> Column:
     keep = F.array_max(positions)
     return F.when(F.size(fields) == 0, fields).otherwise(
         F.slice(fields, 1, F.coalesce(keep, F.lit(0))))
+
+
+def split_fields(text: str | Column, sep: str, positions: list[int]) -> list[Column]:
+    """Fields at 0-based ``positions`` of a ``sep``-split line (NULL when the line is short)."""
+    fields = field_split(text, sep)
+    return [F.get(fields, p).alias(f"f{p}") for p in positions]

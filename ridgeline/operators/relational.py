@@ -162,3 +162,67 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos", partit
     return (numbered.join(offsets.hint("broadcast"), "__pid")
             .withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
             .drop("__pid", "__local", "__off"))
+
+
+def head_tail(df: DataFrame, order: Sequence[str], n: int, part: str = "part") -> DataFrame:
+    """First and last ``n`` rows under ``order`` (ascending), ranked 1..n in each part.
+
+    Both ends are top-k selections; in the tail, rank ``n`` is the very last row.
+    """
+    head = top_k(df, [F.col(c).asc() for c in order], n).withColumn(part, F.lit("head"))
+    tail = top_k(df, [F.col(c).desc() for c in order], n)
+    tail = tail.withColumn("rank", (F.lit(n + 1) - F.col("rank")).cast("int")).withColumn(part, F.lit("tail"))
+    return head.unionByName(tail)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename in bulk; without a mapping, spaces and dashes in names become underscores."""
+    mapping = mapping or {c: c.replace(" ", "_").replace("-", "_") for c in df.columns}
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k != v})
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to other types; a value that does not convert becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def filter_patterns(df: DataFrame, col: str, patterns: Sequence[str], how: str = "all") -> DataFrame:
+    """Rows whose ``col`` matches all (``how="all"``) or any of several LIKE patterns."""
+    if how not in ("all", "any"):
+        raise ValueError("how must be 'all' or 'any'")
+    conds = [F.col(col).like(p) for p in patterns]
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = (cond & c) if how == "all" else (cond | c)
+    return df.where(cond)
+
+
+def filter_ignore_case(df: DataFrame, col: str | Column, text: str) -> DataFrame:
+    """Rows whose value, upper-cased, contains ``text`` upper-cased."""
+    c = F.col(col) if isinstance(col, str) else col
+    return df.where(F.upper(c).contains(text.upper()))
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str], sentinels: Sequence[str] = ("", "?")) -> DataFrame:
+    """Drop rows holding NULL or, once trimmed, a sentinel text in any of ``cols``."""
+    bad = F.lit(False)
+    for c in cols:
+        bad = bad | F.col(c).isNull() | F.trim(F.col(c).cast("string")).isin(*sentinels)
+    return df.where(~bad)
+
+
+def filter_field_count(df: DataFrame, col: str, sep: str, lo: int | None = None, hi: int | None = None,
+                       drop_trailing: bool = True) -> DataFrame:
+    """Lines whose number of ``sep``-separated fields lies in [lo, hi].
+
+    With ``drop_trailing`` empty fields at the end of a line are not counted.
+    """
+    from ..functions.tokens import drop_trailing_empty, field_split
+    fields = field_split(col, sep)
+    n = F.size(drop_trailing_empty(fields) if drop_trailing else fields)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (n >= lo)
+    if hi is not None:
+        cond = cond & (n <= hi)
+    return df.where(cond)

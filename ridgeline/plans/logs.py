@@ -173,12 +173,8 @@ def log_head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     very last line, which gets rank ``n``.
     """
     lines = source_lines(spark, root, ("file_name", "line_no", "landed_at", "line"))
-    order = ["landed_at", "file_name", "line_no"]
-    head = relational.top_k(lines, [F.col(c).asc() for c in order], n).withColumn("part", F.lit("head"))
-    tail = relational.top_k(lines, [F.col(c).desc() for c in order], n)
-    tail = tail.withColumn("rank", (F.lit(n + 1) - F.col("rank")).cast("int")).withColumn("part", F.lit("tail"))
-    cols = ["part", "rank", "file_name", "line_no", "line"]
-    return head.select(*cols).unionByName(tail.select(*cols))
+    ends = relational.head_tail(lines, ["landed_at", "file_name", "line_no"], n)
+    return ends.select("part", "rank", "file_name", "line_no", "line")
 
 
 APPEND_ROWS_SQL = """

@@ -264,3 +264,23 @@ def test_model_outputs_shape(spark):
     ys = [0.0] + [r[2] for r in curve]
     area = sum((xs[i + 1] - xs[i]) * (ys[i + 1] + ys[i]) / 2 for i in range(len(xs) - 1))
     assert abs(area - auc[0]) < 1e-9
+
+
+# --- small relational helpers ------------------------------------------------------
+
+def test_relational_helpers(spark):
+    from ridgeline.operators import relational as r
+    df = spark.createDataFrame([("Action|Drama", " ?", "1"), ("Drama", "x", "two"), (None, "y", "3")],
+                               "genres string, w string, n string")
+    assert r.filter_patterns(df, "genres", ["%Action%", "%Drama%"], "all").count() == 1
+    assert r.filter_patterns(df, "genres", ["%Action%", "%Drama%"], "any").count() == 2
+    assert r.drop_missing(df, ["genres", "w"]).count() == 1
+    assert [x[0] for x in r.cast_columns(df, {"n": "int"}).select("n").collect()] == [1, None, 3]
+    renamed = r.rename_columns(spark.createDataFrame([(1,)], "`num of doors` int"))
+    assert renamed.columns == ["num_of_doors"]
+    lines = spark.createDataFrame([("a\tb\t",), ("a",), ("a\tb\tc\td\te\tf",)], "line string")
+    assert r.filter_field_count(lines, "line", "\t", lo=2, hi=5).count() == 1
+    ends = r.head_tail(spark.range(12).withColumnRenamed("id", "k"), ["k"], 5)
+    got = sorted((p, k, rank) for k, rank, p in ends.select("k", "rank", "part").collect())
+    assert got[:5] == [("head", i, i + 1) for i in range(5)]
+    assert got[5:] == [("tail", 7 + i, i + 1) for i in range(5)]
