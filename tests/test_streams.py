@@ -58,3 +58,40 @@ def test_trending_matches_brute_force(spark, scale):
     want = _brute_force_trending(duck_connect(root))
     assert len(got) == len(want)
     assert Counter(got) == Counter(want)
+
+
+def test_trending_same_for_any_chunk_length(spark):
+    from pyspark.sql import functions as F
+    from ridgeline.sources.tables import read_table
+    from ridgeline.streaming import tags
+    root = os.path.join(data_dir(), "odd")
+    kept = tags.decode(read_table(spark, root, "posts")).where(
+        (F.col("lang") == "en") & F.col("text").isNotNull()).select("arrived_at", "text")
+    base = set(spark_rows(tags.interval_top_tags(kept, chunk_seconds=86_400)))
+    assert base == set(spark_rows(tags.interval_top_tags(kept, chunk_seconds=60)))
+    assert base == set(spark_rows(tags.interval_top_tags(kept)))
+
+
+def test_trending_state_carries_over_micro_batches(spark, tmp_dir):
+    import calendar
+    from pyspark.sql import functions as F
+    from ridgeline.sources.tables import read_table
+    from ridgeline.streaming import tags
+    from ridgeline.streaming.sources import stream_table
+    root = os.path.join(data_dir(), "odd")
+    posts_df = read_table(spark, root, "posts")
+    cuts = ["2026-03-05T00:00:00Z", "2026-03-10T00:00:00Z"]
+    t = F.col("arrived_at")
+    parts = [t < F.lit(cuts[0]).cast("timestamp"),
+             (t >= F.lit(cuts[0]).cast("timestamp")) & (t < F.lit(cuts[1]).cast("timestamp")),
+             t >= F.lit(cuts[1]).cast("timestamp")]
+    feed = os.path.join(tmp_dir, "feed")
+    for i, cond in enumerate(parts):
+        posts_df.where(cond).coalesce(1).write.parquet(os.path.join(feed, "posts.parquet", f"delivery={i}"))
+    work = os.path.join(tmp_dir, "work")
+    stream = stream_table(spark, feed, "posts", max_files_per_trigger=1).drop("delivery")
+    query = tags.start_trending_tags(stream, work, available_now=True)
+    query.awaitTermination()
+    got = [(calendar.timegm(r[0].timetuple()), r[1], r[2], r[3]) for r in spark_rows(tags.read_trending(spark, work))]
+    assert Counter(got) == Counter(_brute_force_trending(duck_connect(root)))
+    assert len(os.listdir(os.path.join(work, "state"))) >= 3
