@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import relational
 from ..sources import catalog
+from ..session import work_database
 from ..sources.tables import read_table
 
 STAFF_COLUMNS = ["employee_id", "department", "firstname", "lastname", "gender", "years_with_company",
@@ -48,7 +49,7 @@ def employee_upsert(spark: SparkSession, root: str, table: str | None = None) ->
     ``table`` defaults to a fresh name, so each call builds its own table; pass
     an existing name to merge another load into it.
     """
-    table = table or f"staff_{uuid.uuid4().hex[:10]}"
+    table = table or f"`{work_database(spark)}`.`staff_{uuid.uuid4().hex[:10]}`"
     stored = catalog.upsert_by_key(spark, table, entries(spark, root), KEY,
                                     [F.col(c) for c in VERSION_ORDER], ["department"])
     return stored.select(*STAFF_COLUMNS)

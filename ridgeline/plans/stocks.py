@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import flexible_date
 from ..operators import relational
 from ..sources import catalog, jdbc
+from ..session import work_database
 from ..sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "adj_close"]
@@ -261,14 +262,14 @@ STOCK_TABLE_DDL = """CREATE TABLE {table} (
 
 def export_quotes(spark: SparkSession, quotes_df: DataFrame, url: str, table: str,
                   properties: dict[str, str] | None = None, warehouse_table: str = "quotes_staging",
-                  database: str = "ridgeline_stage") -> tuple[DataFrame, DataFrame]:
+                  database: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage quotes in a warehouse table, report violations, export valid rows.
 
     Returns (violations, rows read back from the database table).  The database
     table is created with the primary key and NOT NULL rules, so an invalid row
     could not enter it; only rows passing both checks are appended.
     """
-    catalog.create_database(spark, database)
+    database = database or work_database(spark)
     staged_name = f"`{database}`.`{warehouse_table}`"
     catalog.load_table(quotes_df, staged_name, mode="overwrite")
     staged = spark.table(staged_name)

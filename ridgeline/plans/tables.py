@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import scratch_path
 from ..sources import catalog
 from ..sources.tables import table_path
 
@@ -17,7 +18,8 @@ def register_tables(spark: SparkSession, root: str, database: str, names=tuple(P
     The tables are external: the catalog points at the existing Parquet data,
     nothing is copied, and re-registering only replaces the catalog entry.
     """
-    catalog.create_database(spark, database)
+    if not spark.catalog.databaseExists(database):
+        catalog.create_database(spark, database, scratch_path(spark, f"db-{database}"))
     for name in names:
         full = f"`{database}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")

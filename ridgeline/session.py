@@ -59,3 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def work_database(spark: SparkSession, name: str = "ridgeline_work") -> str:
+    """A catalog database whose files live under the shared checkpoint root.
+
+    Jobs that build their own working tables use it, so the tables land on
+    shared storage whatever the session's default warehouse is.
+    """
+    if not spark.catalog.databaseExists(name):
+        where = scratch_path(spark, f"db-{name}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{where}'")
+    return name
