@@ -14,8 +14,9 @@ def run_tag_count_once(spark: SparkSession, source_root: str, work: str) -> Data
     Run it again after more files land: the checkpoint under ``work`` holds
     both the source offsets (which files were read) and the per-tag state, so
     the second run counts only the new files and adds them to the old totals.
+    The counts returned are read from the checkpointed state itself.
     """
     query = tags.start_running_tag_count(stream_table(spark, source_root, "posts"), f"{work}/checkpoint",
                                          f"{work}/state", available_now=True)
     query.awaitTermination()
-    return tags.read_tag_state(spark, f"{work}/state")
+    return tags.read_tag_counts_from_checkpoint(spark, f"{work}/checkpoint")

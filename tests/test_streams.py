@@ -95,3 +95,27 @@ def test_trending_state_carries_over_micro_batches(spark, tmp_dir):
     got = [(calendar.timegm(r[0].timetuple()), r[1], r[2], r[3]) for r in spark_rows(tags.read_trending(spark, work))]
     assert Counter(got) == Counter(_brute_force_trending(duck_connect(root)))
     assert len(os.listdir(os.path.join(work, "state"))) >= 3
+
+
+def test_checkpointed_state_equals_published_counts(spark, tmp_dir):
+    from ridgeline.streaming import tags
+    root = os.path.join(data_dir(), "odd")
+    published = streams.running_tag_count(spark, root, work=tmp_dir)
+    state = tags.read_tag_counts_from_checkpoint(spark, os.path.join(tmp_dir, "checkpoint"))
+    assert Counter(spark_rows(published)) == Counter(spark_rows(state))
+
+
+def test_restart_resumes_from_checkpoint(spark, tmp_dir):
+    from pyspark.sql import functions as F
+    from ridgeline.sources.tables import read_table
+    from ridgeline.streaming import restart
+    root = os.path.join(data_dir(), "odd")
+    feed, work = os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "work")
+    posts_df = read_table(spark, root, "posts")
+    cut = F.lit("2026-03-08T00:00:00Z").cast("timestamp")
+    posts_df.where(F.col("arrived_at") < cut).write.parquet(os.path.join(feed, "posts.parquet", "d=1"))
+    first = dict(spark_rows(restart.run_tag_count_once(spark, feed, work)))
+    posts_df.where(F.col("arrived_at") >= cut).write.parquet(os.path.join(feed, "posts.parquet", "d=2"))
+    final = spark_rows(restart.run_tag_count_once(spark, feed, work))
+    assert Counter(final) == Counter(spark_rows(streams.running_tag_count(spark, root)))
+    assert sum(first.values()) < sum(n for _, n in final)
