@@ -42,15 +42,17 @@ GROUP BY word
 """
 
 
-def text_word_count_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def text_word_count_job(spark: SparkSession, folder: str, out: str, replace: bool = False) -> DataFrame:
     """Count every word in a folder of text files; write ``word<TAB>count`` lines.
 
-    Old output at ``out`` is replaced.  Returns the counts read back from the
-    written files, so the result is exactly what was published.
+    With ``replace`` old output at ``out`` is replaced; otherwise an existing
+    ``out`` is an error.  Returns the counts read back from the written files,
+    so the result is exactly what was published.
     """
     lines = text_io.read_lines(spark, folder).withColumnRenamed("value", "line")
     counts = word_counts(lines)
-    text_io.write_text(counts, text_io.format_tab("word", "n"), out, mode="overwrite")
+    text_io.write_text(counts, text_io.format_tab("word", "n"), out,
+                       mode="overwrite" if replace else "errorifexists")
     return read_tab_counts(spark, out, "word")
 
 

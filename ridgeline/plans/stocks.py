@@ -261,7 +261,7 @@ STOCK_TABLE_DDL = """CREATE TABLE {table} (
 
 
 def export_quotes(spark: SparkSession, quotes_df: DataFrame, url: str, table: str,
-                  properties: dict[str, str] | None = None, warehouse_table: str = "quotes_staging",
+                  properties: dict[str, str] | None = None, warehouse_table: str | None = None,
                   database: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage quotes in a warehouse table, report violations, export valid rows.
 
@@ -270,8 +270,9 @@ def export_quotes(spark: SparkSession, quotes_df: DataFrame, url: str, table: st
     could not enter it; only rows passing both checks are appended.
     """
     database = database or work_database(spark)
+    warehouse_table = warehouse_table or f"quotes_{uuid.uuid4().hex[:10]}"
     staged_name = f"`{database}`.`{warehouse_table}`"
-    catalog.load_table(quotes_df, staged_name, mode="overwrite")
+    catalog.load_table(quotes_df, staged_name, mode="errorifexists")
     staged = spark.table(staged_name)
     violations = relational.key_violations(staged, KEY, PRICE_COLUMNS)
     valid = relational.valid_by_key(staged, KEY, PRICE_COLUMNS)

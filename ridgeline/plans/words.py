@@ -49,8 +49,8 @@ def word_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Vertex and edge tables of the association graph, written and read back."""
     vertices, edges = word_graph_parts(spark, root)
     out = out or scratch_path(spark, "word-graph")
-    vertices.write.mode("overwrite").parquet(f"{out}/vertices")
-    edges.write.mode("overwrite").parquet(f"{out}/edges")
+    vertices.write.parquet(f"{out}/vertices")
+    edges.write.parquet(f"{out}/edges")
     v = spark.read.parquet(f"{out}/vertices")
     e = spark.read.parquet(f"{out}/edges")
     nothing = F.lit(None).cast("string")

@@ -53,6 +53,10 @@ def test_text_word_count_job_round_trip(spark, tmp_dir):
         f.write("a b and\n")
     got = dict(spark_rows(logs.text_word_count_job(spark, folder, os.path.join(tmp_dir, "out"))))
     assert got == {"And": 1, "and": 2, "a": 1, "b": 1, "x": 2, "y": 1}
-    # the job replaces old output
-    got2 = dict(spark_rows(logs.text_word_count_job(spark, folder, os.path.join(tmp_dir, "out"))))
-    assert got2 == got
+    with pytest.raises(Exception):
+        logs.text_word_count_job(spark, folder, os.path.join(tmp_dir, "out"))
+    # asked to, the job replaces its old output
+    with open(os.path.join(folder, "a.txt"), "a") as f:
+        f.write("x\n")
+    got2 = dict(spark_rows(logs.text_word_count_job(spark, folder, os.path.join(tmp_dir, "out"), replace=True)))
+    assert got2 == {**got, "x": 3}

@@ -1,4 +1,4 @@
-"""Operators on small hand-built rows, brute-force references and model laws."""
+"""Operators on small hand-built rows, brute-force checks and model laws."""
 
 from __future__ import annotations
 

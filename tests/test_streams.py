@@ -1,4 +1,4 @@
-"""Streaming jobs: replayed results against DuckDB and brute-force references."""
+"""Streaming jobs: replayed results against DuckDB and brute-force replays."""
 
 from __future__ import annotations
 
