@@ -85,6 +85,13 @@ def word_pagerank(spark: SparkSession, root: str, iterations: int = 1, reset: fl
     return graph.pagerank(vertices, edges, iterations, reset)
 
 
+def word_pagerank_converged(spark: SparkSession, root: str, tolerance: float = 1e-6) -> DataFrame:
+    """PageRank over the word graph iterated until ranks stop moving, with the iteration count."""
+    vertices, edges = word_graph_parts(spark, root)
+    ranks, iterations = graph.pagerank_until(vertices, edges, tolerance)
+    return ranks.withColumn("iterations", F.lit(iterations))
+
+
 def reachable_words(spark: SparkSession, root: str, starts=tuple(REACH_STARTS), max_rounds: int = 10_000) -> DataFrame:
     """Every vertex reachable from each start word, with the fewest hops."""
     _, edges = word_graph_parts(spark, root)

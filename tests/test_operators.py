@@ -284,3 +284,20 @@ def test_relational_helpers(spark):
     got = sorted((p, k, rank) for k, rank, p in ends.select("k", "rank", "part").collect())
     assert got[:5] == [("head", i, i + 1) for i in range(5)]
     assert got[5:] == [("tail", 7 + i, i + 1) for i in range(5)]
+
+
+def test_pagerank_until_matches_power_iteration(spark):
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "b"), ("d", "a"), ("b", "b")]
+    names = ["a", "b", "c", "d"]
+    e = spark.createDataFrame(edges, "src string, dst string")
+    v = spark.createDataFrame([(x,) for x in names], "id string")
+    ranks, iterations = graph.pagerank_until(v, e, tolerance=1e-10)
+    got = dict(spark_rows(ranks, digits=8))
+    out = {n: sum(1 for s, _ in edges if s == n) for n in names}
+    r = {n: 1.0 for n in names}
+    for _ in range(iterations):
+        r = {n: 0.15 + 0.85 * sum(r[s] / out[s] for s, d in edges if d == n) for n in names}
+    scale = len(names) / sum(r.values())
+    assert all(abs(got[n] - r[n] * scale) < 1e-7 for n in names)
+    with pytest.raises(graph.NotConverged):
+        graph.pagerank_until(v, e, tolerance=1e-12, max_iterations=2)
