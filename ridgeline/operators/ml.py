@@ -15,9 +15,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .relational import running_totals
+
 HASH_RESOLUTION = 1_000_000
 
 
@@ -121,36 +123,39 @@ def coefficient_matrix_rows(spark, names: Sequence[str], matrix, intercepts) ->
     return spark.createDataFrame(rows, "class int, term string, coefficient double")
 
 
+def _per_score(scored: DataFrame, score: str, label: str, name: str) -> DataFrame:
+    return scored.groupBy(F.col(score).alias(name)).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
+        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
+
+
 def roc_points(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """ROC curve points (threshold, fpr, tpr), thresholds descending.
+    """ROC curve points (threshold, fpr, tpr), one per distinct score, thresholds descending.
 
     Rows are first reduced to one row per distinct score (a partial aggregate
-    before the shuffle); the running totals then run over those score rows,
-    whose number is the number of distinct scores, not of input rows.
+    before the shuffle); the running totals along descending scores are
+    computed range-partitioned (see ``relational.running_totals``), and the
+    class totals are a one-row aggregate read as two numbers.
     """
-    per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
-    order = Window.orderBy(F.col("threshold").desc())
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per_score.select(
-        "threshold",
-        (F.sum("neg").over(upto) / F.sum("neg").over(whole)).alias("fpr"),
-        (F.sum("pos").over(upto) / F.sum("pos").over(whole)).alias("tpr"))
+    per_score = _per_score(scored, score, label, "threshold")
+    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+    positives, negatives = (totals["P"] or 0), (totals["N"] or 0)
+    running = running_totals(per_score, [F.col("threshold").desc()], ["pos", "neg"])
+    fpr = F.col("neg_upto") / F.lit(negatives) if negatives else F.lit(None).cast("double")
+    tpr = F.col("pos_upto") / F.lit(positives) if positives else F.lit(None).cast("double")
+    return running.select("threshold", fpr.alias("fpr"), tpr.alias("tpr"))
 
 
 def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
     """Exact area under the ROC curve, ties counting one half.
 
     AUC = sum over scores s of neg(s) * (pos(> s) + pos(= s) / 2) / (P * N),
-    the probability that a random positive outranks a random negative.
+    the probability that a random positive outranks a random negative.  The
+    positives above each score come from distributed running totals.
     """
-    per_score = scored.groupBy(F.col(score).alias("s")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
-    above = Window.orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    terms = per_score.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+    per_score = _per_score(scored, score, label, "s")
+    running = running_totals(per_score, [F.col("s").desc()], ["pos"])
+    terms = running.withColumn("pos_above", F.col("pos_upto") - F.col("pos"))
     agg = terms.agg(
         F.sum(F.col("neg").cast("double") * (F.col("pos_above") + F.col("pos") / 2.0)).alias("u"),
         F.sum("pos").cast("bigint").alias("positives"),

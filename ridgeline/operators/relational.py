@@ -226,3 +226,25 @@ def filter_field_count(df: DataFrame, col: str, sep: str, lo: int | None = None,
     if hi is not None:
         cond = cond & (n <= hi)
     return df.where(cond)
+
+
+def running_totals(df: DataFrame, order: list[Column], cols: Sequence[str], suffix: str = "_upto",
+                   partitions: int | None = None) -> DataFrame:
+    """Cumulative sums of ``cols`` along a total order, without a single-task window.
+
+    Rows are range-partitioned by ``order``; each partition's totals (one row
+    per partition) give the offset its running sums start from, and the sums
+    inside a partition are a window over that partition only.  Adds
+    ``<col><suffix>`` for each column (inclusive of the current row).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    tagged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    totals = tagged.groupBy("__pid").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
+                                       for c in cols])
+    local = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged.join(offsets.hint("broadcast"), "__pid")
+    for c in cols:
+        out = out.withColumn(f"{c}{suffix}", F.col(f"__o_{c}") + F.sum(c).over(local))
+    return out.drop("__pid", *[f"__o_{c}" for c in cols])

@@ -14,7 +14,13 @@ from tests.test_tables import CASES as TABLE_CASES
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
-JOBS = [job for job, _ in LOG_CASES + STOCK_CASES + TABLE_CASES + MORE_CASES]
+def _extra_jobs():
+    from ridgeline.plans import census, staff, words
+    return [census.income_roc_curve, census.train_test_split, census.assemble_features, words.reachable_words,
+            staff.department_slice]
+
+
+JOBS = [job for job, _ in LOG_CASES + STOCK_CASES + TABLE_CASES + MORE_CASES] + _extra_jobs()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
