@@ -53,6 +53,9 @@ def undirected_edges(lines: DataFrame) -> DataFrame:
 def mutual_neighbors(edges: DataFrame) -> DataFrame:
     """For every undirected edge (a, b), a < b, the sorted common neighbours.
 
+    ``edges`` is read several times (degrees, orientation, closing edges), so
+    callers should pass a materialized table.
+
     Common neighbours of an edge are exactly the third corners of the triangles
     through it, so this lists triangles.  Each edge is oriented from the
     endpoint of lower degree to the higher (ties by id); wedges are built only

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,3 +71,16 @@ def work_database(spark: SparkSession, name: str = "ridgeline_work") -> str:
         where = scratch_path(spark, f"db-{name}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{where}'")
     return name
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Used for intermediate tables that later steps read several times: the work
+    is done once, the lineage is cut, and a lost executor re-reads the table
+    instead of recomputing it.  Each call writes a fresh folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
