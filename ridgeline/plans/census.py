@@ -176,14 +176,16 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, root: str, kind: str, values, param: str) -> DataFrame:
+    """Fit one model per value on the train side (sharing one persisted split), score the test side."""
     rows = split_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("side") == "train")
-    test = rows.where(F.col("side") == "test")
-    outs = []
-    for v in values:
-        model = ml.classifier(kind, v).fit(train)
-        outs.append(ml.predict(model, test, ["person_id", "label"])
-                    .select(F.lit(v).cast("int").alias(param), "person_id", "label", "prediction"))
+    test = split_rows(spark, root).where(F.col("side") == "test")
+    try:
+        models = [(v, ml.classifier(kind, v).fit(train)) for v in values]
+    finally:
+        rows.unpersist()
+    outs = [ml.predict(model, test, ["person_id", "label"])
+            .select(F.lit(v).cast("int").alias(param), "person_id", "label", "prediction") for v, model in models]
     result = outs[0]
     for o in outs[1:]:
         result = result.unionByName(o)
@@ -215,14 +217,18 @@ CLASSIFIER_GRID = [
 
 def census_classifier_comparison(spark: SparkSession, root: str, grid=CLASSIFIER_GRID) -> DataFrame:
     """Test accuracy of each configuration, all fitted on one cached split."""
-    rows = split_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_rows(spark, root)
     train = rows.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     results = []
-    for name, kind, value in grid:
-        model = ml.classifier(kind, value).fit(train)
-        acc = ml.accuracy(model.transform(test)).first()
-        results.append((name, float(acc["accuracy"]) if acc["accuracy"] is not None else None))
+    try:
+        for name, kind, value in grid:
+            model = ml.classifier(kind, value).fit(train)
+            acc = ml.accuracy(model.transform(test)).first()
+            results.append((name, float(acc["accuracy"]) if acc["accuracy"] is not None else None))
+    finally:
+        train.unpersist()
+        test.unpersist()
     return spark.createDataFrame(results, "config string, accuracy double")
 
 
