@@ -60,3 +60,20 @@ def test_text_word_count_job_round_trip(spark, tmp_dir):
         f.write("x\n")
     got2 = dict(spark_rows(logs.text_word_count_job(spark, folder, os.path.join(tmp_dir, "out"), replace=True)))
     assert got2 == {**got, "x": 3}
+
+
+def test_consolidate_files_and_mutual_friends_from_text(spark, tmp_dir):
+    import os
+    from ridgeline.plans import friends
+    from ridgeline.sources.text import consolidate_files
+    src = os.path.join(tmp_dir, "adj")
+    os.makedirs(src)
+    # Made-up adjacency lines spread over three small files.
+    for i, body in enumerate(["1\t2,3\n", "2\t1,3\n3\t1\n", "4\t\n"]):
+        with open(os.path.join(src, f"part{i}.txt"), "w") as f:
+            f.write(body)
+    merged = os.path.join(tmp_dir, "merged")
+    consolidate_files(spark, os.path.join(src, "*.txt"), merged, 2)
+    assert len([n for n in os.listdir(merged) if n.startswith("part-")]) == 2
+    got = spark_rows(friends.mutual_friends_job(spark, merged, os.path.join(tmp_dir, "out")))
+    assert sorted(got) == [(1, 2, (3,)), (1, 3, (2,)), (2, 3, (1,))]
