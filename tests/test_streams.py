@@ -119,3 +119,19 @@ def test_restart_resumes_from_checkpoint(spark, tmp_dir):
     final = spark_rows(restart.run_tag_count_once(spark, feed, work))
     assert Counter(final) == Counter(spark_rows(streams.running_tag_count(spark, root)))
     assert sum(first.values()) < sum(n for _, n in final)
+
+
+def test_trending_independent_of_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from ridgeline.sources.tables import read_table
+    from ridgeline.streaming import tags
+    root = os.path.join(data_dir(), "odd")
+    kept = tags.decode(read_table(spark, root, "posts")).where(
+        (F.col("lang") == "en") & F.col("text").isNotNull()).select("arrived_at", "text")
+    utc = set(spark_rows(tags.interval_top_tags(kept).select(F.unix_micros("batch_start"), "rank", "tag", "n")))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = set(spark_rows(tags.interval_top_tags(kept).select(F.unix_micros("batch_start"), "rank", "tag", "n")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == local
