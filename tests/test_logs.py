@@ -77,3 +77,12 @@ def test_consolidate_files_and_mutual_friends_from_text(spark, tmp_dir):
     assert len([n for n in os.listdir(merged) if n.startswith("part-")]) == 2
     got = spark_rows(friends.mutual_friends_job(spark, merged, os.path.join(tmp_dir, "out")))
     assert sorted(got) == [(1, 2, (3,)), (1, 3, (2,)), (2, 3, (1,))]
+
+
+def test_command_line_runs_a_job(spark, tmp_dir):
+    import os
+    from ridgeline.__main__ import jobs, main
+    assert {"top_words", "matrix_multiply", "trending_hashtags"} <= set(jobs())
+    out = os.path.join(tmp_dir, "top")
+    assert main(["top_words", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
