@@ -135,3 +135,26 @@ def test_trending_independent_of_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == local
+
+
+def test_landing_counts_pick_up_new_files_per_interval(spark, tmp_dir):
+    from ridgeline.streaming import files
+    folder, work = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "work")
+    os.makedirs(folder)
+
+    def land(name, text, epoch):
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (epoch, epoch))
+
+    base = 1_772_323_200  # an epoch second divisible by 3
+    land("a.txt", "x y\n x\n", base)            # interval [base, base+3)
+    land("b.txt", "y\tz\n", base + 2)           # same interval
+    counts_out, ck = os.path.join(work, "counts"), os.path.join(work, "ck")
+    files.start_landing_word_counts(spark, folder, ck, counts_out, available_now=True).awaitTermination()
+    land("c.txt", "x\n\n", base + 4)            # next interval, lands later
+    files.start_landing_word_counts(spark, folder, ck, counts_out, available_now=True).awaitTermination()
+    got = {(int(r[0].timestamp()), r[1]): r[2] for r in files.read_word_counts(spark, counts_out).collect()}
+    assert got == {(base, "x"): 2, (base, "y"): 1, (base, ""): 1, (base, "y\tz"): 1,
+                   (base + 3, "x"): 1, (base + 3, ""): 1}
