@@ -100,8 +100,8 @@ def test_trending_state_carries_over_micro_batches(spark, tmp_dir):
 def test_checkpointed_state_equals_published_counts(spark, tmp_dir):
     from ridgeline.streaming import tags
     root = os.path.join(data_dir(), "odd")
-    published = streams.running_tag_count(spark, root, work=tmp_dir)
-    state = tags.read_tag_counts_from_checkpoint(spark, os.path.join(tmp_dir, "checkpoint"))
+    state = streams.running_tag_count(spark, root, work=tmp_dir)
+    published = tags.read_tag_state(spark, os.path.join(tmp_dir, "state"))
     assert Counter(spark_rows(published)) == Counter(spark_rows(state))
 
 
