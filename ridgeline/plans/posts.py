@@ -29,7 +29,7 @@ def decoded(df: DataFrame) -> DataFrame:
                      string_member(doc, "lang").alias("lang"))
 
 
-_DECODED_SQL = """
+DECODED_POSTS_SQL = """
 WITH d AS (
   SELECT seq, arrived_at,
          CASE WHEN json_valid(body) AND json_type(body, '$.text') = 'VARCHAR' THEN body->>'$.text' END AS text,
@@ -37,7 +37,7 @@ WITH d AS (
   FROM posts WHERE json_valid(body) AND json_type(body) = 'OBJECT')
 """
 
-JSON_FIELD_SQL = _DECODED_SQL + "SELECT seq, lang FROM d WHERE lang IS NOT NULL"
+JSON_FIELD_SQL = DECODED_POSTS_SQL + "SELECT seq, lang FROM d WHERE lang IS NOT NULL"
 
 
 def json_field(spark: SparkSession, root: str, field: str = "lang") -> DataFrame:
@@ -46,7 +46,7 @@ def json_field(spark: SparkSession, root: str, field: str = "lang") -> DataFrame
     return posts(spark, root).select("seq", value.alias(field)).where(F.col(field).isNotNull())
 
 
-HASHTAG_COUNT_SQL = _DECODED_SQL + r"""
+HASHTAG_COUNT_SQL = DECODED_POSTS_SQL + r"""
 SELECT tag, count(*)::BIGINT AS n
 FROM (SELECT unnest(regexp_split_to_array(text, '[ \n]')) AS tag FROM d WHERE text IS NOT NULL)
 WHERE regexp_full_match(tag, '#[a-z]*')
@@ -68,18 +68,3 @@ def hashtag_count(spark: SparkSession, root: str, out: str | None = None) -> Dat
     inner = F.expr("substring(value, 2, length(value) - 2)")
     return raw.select(F.substring_index(inner, ",", 1).alias("tag"),
                       F.substring_index(inner, ",", -1).cast("bigint").alias("n"))
-
-
-TAG_TOTALS_SQL = _DECODED_SQL + r"""
-SELECT tag, count(*)::BIGINT AS n
-FROM (SELECT unnest(regexp_split_to_array(text, '[ \n]')) AS tag FROM d WHERE text IS NOT NULL)
-WHERE contains(tag, '#')
-GROUP BY tag
-"""
-
-TOP_TAGS_SQL = f"""
-WITH t AS ({TAG_TOTALS_SQL})
-SELECT CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n FROM t QUALIFY rank <= 10
-"""
-
-ENGLISH_TAG_POSTS_SQL = _DECODED_SQL + "SELECT seq, text FROM d WHERE lang = 'en' AND contains(text, '#')"

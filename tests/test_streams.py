@@ -15,18 +15,18 @@ from tests.oracle import assert_same, duck_connect, spark_rows
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_english_tag_posts(spark, scale):
     root = os.path.join(data_dir(), scale)
-    assert_same(streams.english_tag_posts(spark, root), duck_connect(root), posts.ENGLISH_TAG_POSTS_SQL)
+    assert_same(streams.english_tag_posts(spark, root), duck_connect(root), streams.ENGLISH_TAG_POSTS_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_running_tag_count_equals_batch_count(spark, scale):
     root = os.path.join(data_dir(), scale)
-    assert_same(streams.running_tag_count(spark, root), duck_connect(root), posts.TAG_TOTALS_SQL)
+    assert_same(streams.running_tag_count(spark, root), duck_connect(root), streams.TAG_TOTALS_SQL)
 
 
 def test_running_top_tags(spark):
     root = os.path.join(data_dir(), "sf0.01")
-    assert_same(streams.running_top_tags(spark, root), duck_connect(root), posts.TOP_TAGS_SQL)
+    assert_same(streams.running_top_tags(spark, root), duck_connect(root), streams.TOP_TAGS_SQL)
 
 
 def _brute_force_trending(con, k=10):
