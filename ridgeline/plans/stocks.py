@@ -157,6 +157,20 @@ def stock_yearly_volume_band(spark: SparkSession, root: str, lo: float = 10_000_
     return stats.where((F.col("average") >= lo) & (F.col("average") < hi))
 
 
+TICKER_MONTHLY_CROSSTAB_SQL = _DATED_SQL + """
+, t AS (SELECT DISTINCT ticker FROM d), m AS (SELECT DISTINCT month(d)::INTEGER AS month_of_year FROM d)
+SELECT t.ticker, m.month_of_year,
+       (SELECT count(*) FROM d x WHERE x.ticker = t.ticker AND month(x.d) = m.month_of_year)::BIGINT AS n
+FROM t, m
+"""
+
+
+def ticker_monthly_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled number of dated rows per ticker and calendar month present in the data."""
+    df = dated(quotes(spark, root)).select("ticker", F.month("d").cast("int").alias("month_of_year"))
+    return relational.crosstab_zero_filled(df, "ticker", "month_of_year")
+
+
 TICKER_VOLUME_TOTALS_SQL = """
 SELECT ticker, sum(volume::DOUBLE) AS total FROM stock_days GROUP BY ticker
 """

@@ -301,3 +301,32 @@ def test_pagerank_until_matches_power_iteration(spark):
     assert all(abs(got[n] - r[n] * scale) < 1e-7 for n in names)
     with pytest.raises(graph.NotConverged):
         graph.pagerank_until(v, e, tolerance=1e-12, max_iterations=2)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_video_related_reach_brute_force(spark, scale):
+    from ridgeline.plans import videos
+    root = os.path.join(data_dir(), scale)
+    lines = [r[0] for r in duck_connect(root).execute("SELECT line FROM video_lines").fetchall()]
+    adj, views = defaultdict(set), {}
+    for line in lines:
+        f = line.split("\t")
+        while f and f[-1] == "":
+            f.pop()
+        if len(f) >= 6 and f[5].strip().lstrip("+-").isdigit() and f[5].strip().isascii():
+            views[f[0]] = max(views.get(f[0], -2**63), int(f[5].strip()))
+        for d in f[9:]:
+            if d:
+                adj[f[0]].add(d)
+    starts = [v for v, _ in sorted(views.items(), key=lambda x: (-x[1], x[0]))[:10]]
+    want = set()
+    for s in starts:
+        dist, queue = {s: 0}, deque([s])
+        while queue:
+            u = queue.popleft()
+            for v in adj[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    queue.append(v)
+        want |= {(s, v, d) for v, d in dist.items()}
+    assert set(spark_rows(videos.video_related_reach(spark, root))) == want

@@ -21,6 +21,7 @@ CASES = [
     (stocks.stock_yearly_volume_band, stocks.STOCK_YEARLY_VOLUME_BAND_SQL),
     (stocks.ticker_volume_totals, stocks.TICKER_VOLUME_TOTALS_SQL),
     (stocks.ticker_max_volume, stocks.TICKER_MAX_VOLUME_SQL),
+    (stocks.ticker_monthly_crosstab, stocks.TICKER_MONTHLY_CROSSTAB_SQL),
     (stocks.describe_stock_columns, stocks.DESCRIBE_STOCK_COLUMNS_SQL),
     (stocks.top_volume_rows, stocks.TOP_VOLUME_ROWS_SQL),
     (stocks.bottom_volume_rows, stocks.BOTTOM_VOLUME_ROWS_SQL),
