@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: relational helpers, text analytics, graphs, sparse matrices and models."""
