@@ -47,13 +47,14 @@ def float_text(value: str | Column, max_decimals: int = FLOAT_MAX_DECIMALS) -> C
     For d = 0, 1, 2, ... the value is rounded to d decimal places (the nearest
     d-place decimal, so if it does not read back as the same float no d-place
     text does); the first d that round-trips wins.  Whole numbers keep one
-    decimal (``0.0``).  This does not depend on the JVM's float printer.
+    decimal (``0.0``).  This does not depend on the JVM's float printer.  Values
+    outside the decimal range (and NaN or infinities) keep Spark's own text.
     """
     v = _col(value).cast("float")
     exact = v.cast("double")
     choice = None
     for d in range(max_decimals + 1):
-        text = exact.cast(f"decimal(38,{d})").cast("string")
+        text = exact.try_cast(f"decimal(38,{d})").cast("string")
         if d == 0:
             text = F.concat(text, F.lit(".0"))
         hit = text.try_cast("float") == v

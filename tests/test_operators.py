@@ -330,3 +330,24 @@ def test_video_related_reach_brute_force(spark, scale):
                     queue.append(v)
         want |= {(s, v, d) for v, d in dist.items()}
     assert set(spark_rows(videos.video_related_reach(spark, root))) == want
+
+
+def test_float_text_and_prime_edges(spark):
+    from ridgeline.functions.numbers import is_prime
+    from ridgeline.functions.strings import float_text
+    df = spark.createDataFrame([(0.0,), (-34.506496,), (3.0e38,), (float("nan"),), (None,), (1e-7,)], "v float")
+    got = [r[0] for r in df.select(float_text("v")).collect()]
+    assert got[0] == "0.0" and got[1] == "-34.506496" and got[4] is None
+    assert got[2] is not None and got[3] == "NaN" and float(got[5]) == np.float32(1e-7)
+    big = spark.createDataFrame([(2_147_483_647,), (4_294_967_311,)], "n long")
+    assert [r[0] for r in big.select(is_prime("n")).collect()] == [True, None]
+
+
+def test_views_by_sql_text(spark):
+    from ridgeline.sources import catalog
+    spark.range(3).createOrReplaceTempView("numbers_src")
+    first = catalog.create_view(spark, "numbers_view", "SELECT id FROM numbers_src WHERE id > 0")
+    again = catalog.create_view(spark, "numbers_view", "SELECT id FROM numbers_src")
+    assert sorted(r[0] for r in first.collect()) == [1, 2] == sorted(r[0] for r in again.collect())
+    replaced = catalog.create_view(spark, "numbers_view", "SELECT id FROM numbers_src", replace=True)
+    assert replaced.count() == 3
