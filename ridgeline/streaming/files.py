@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.tokens import space_tokens
 from ..operators.text import words_by_length
-from .sources import batch_start, read_batches, stream_files, write_batch
+from .sources import batch_start, read_batches, start_fan_out, stream_files
 
 COUNTS_SCHEMA = "batch_start timestamp, word string, n bigint"
 LENGTHS_SCHEMA = "batch_start timestamp, length int, words array<string>"
@@ -50,21 +50,10 @@ def start_interval_word_counts(lines: DataFrame, ts: str, checkpoint: str, count
     written to every output, then released.  Writes are per batch id and
     replace a retried batch, so the outputs are exactly-once.
     """
-    tokens = tokenized(lines, seconds, ts)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch_word_counts(batch), counts_out, batch_id)
-            if lengths_out:
-                write_batch(words_by_length(batch, ("batch_start",)), lengths_out, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = tokens.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=f"{seconds} seconds")
-    return writer.start()
+    outputs = {counts_out: batch_word_counts}
+    if lengths_out:
+        outputs[lengths_out] = lambda batch: words_by_length(batch, ("batch_start",))
+    return start_fan_out(tokenized(lines, seconds, ts), outputs, checkpoint, available_now, f"{seconds} seconds")
 
 
 def read_word_counts(spark: SparkSession, counts_out: str) -> DataFrame:
