@@ -351,3 +351,26 @@ def test_views_by_sql_text(spark):
     assert sorted(r[0] for r in first.collect()) == [1, 2] == sorted(r[0] for r in again.collect())
     replaced = catalog.create_view(spark, "numbers_view", "SELECT id FROM numbers_src", replace=True)
     assert replaced.count() == 3
+
+
+def test_csv_and_delimited_readers(spark, tmp_dir):
+    from pyspark.sql import functions as F
+    from ridgeline.sources import delimited
+    path = os.path.join(tmp_dir, "cars.csv")
+    with open(path, "w") as f:
+        f.write("make,num-of-doors,price\naudi,four,13950\nbmw,?,?\n")
+    as_text = delimited.read_csv(spark, path)
+    assert as_text.schema.simpleString() == "struct<make:string,num-of-doors:string,price:string>"
+    inferred = delimited.read_csv_inferred(spark, path, null_value="?")
+    assert dict(inferred.dtypes)["price"] == "int"
+    assert [r[0] for r in inferred.orderBy("make").select("price").collect()] == [13950, None]
+    pipe = os.path.join(tmp_dir, "staff.txt")
+    with open(pipe, "w") as f:
+        f.write("id|dept|salary\n1|Sales|100\n2|Design|n/a\n3\n")
+    rows = delimited.read_delimited(spark, pipe, "id int, dept string, salary int", sep="|", header=True)
+    assert sorted(rows.collect(), key=lambda r: r[0]) == [(1, "Sales", 100), (2, "Design", None), (3, None, None)]
+    lines = spark.createDataFrame([('"a,b",c,"d"',), ('x,"y",',), ("h1,h2,h3",)], "value string")
+    counts = [r[0] for r in lines.select(delimited.quote_aware_field_count(F.col("value"))).collect()]
+    assert counts == [3, 3, 3]
+    parsed = delimited.parse_csv_lines(lines, "h1,h2,h3", [0, 2], ["first", "third"], min_fields=3)
+    assert parsed.collect() == [("a,b", "d"), ("x", None)]
