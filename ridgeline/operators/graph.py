@@ -146,32 +146,42 @@ class NotConverged(RuntimeError):
 
 
 def pagerank_until(vertices: DataFrame, edges: DataFrame, tolerance: float = 1e-6, reset: float = 0.15,
-                   max_iterations: int = 200) -> tuple[DataFrame, int]:
-    """PageRank iterated until no rank moves by more than ``tolerance``.
-
-    Same update and final rescaling as :func:`pagerank`.  After every
-    iteration the ranks are checkpointed (so lineage stays one step long and a
-    lost executor never replays earlier iterations) and the largest change is
-    a one-row aggregate.  Returns (ranks, iterations); raises
-    :class:`NotConverged` if ``max_iterations`` pass without convergence.
+                   max_iterations: int = 200, check_every: int = 5) -> tuple[DataFrame, int]:
+    """PageRank iterated until no rank moves by more than ``tolerance`` in one iteration.
+
+    Same update and final rescaling as :func:`pagerank`.  Every
+    ``check_every`` iterations the previous and the new ranks are checkpointed
+    (lineage never grows past that many steps, and a lost executor never
+    replays older iterations) and the largest change between them, a one-row
+    aggregate, decides whether to stop.  The iterations in between run as one
+    pipelined job.  Returns (ranks, iterations); raises :class:`NotConverged`
+    if ``max_iterations`` pass without convergence.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     weighted = edge_weights(edges.select("src", "dst")).select("src", "dst", "weight").checkpoint()
-    ranks = vertices.select("id", F.lit(1.0).alias("rank")).checkpoint()
-    for i in range(1, max_iterations + 1):
-        contrib = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
+    ranks = vertices.select("id", F.lit(1.0).alias("rank"))
+
+    def step(current: DataFrame) -> DataFrame:
+        contrib = (weighted.join(current.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
-        new = (vertices.join(contrib, "id", "left")
-               .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        change = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")).first()["d"])
+        return (vertices.join(contrib, "id", "left")
+                .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
+
+    for i in range(1, max_iterations + 1):
+        check = i % check_every == 0
+        if check:
+            ranks = ranks.checkpoint()
+        new = step(ranks)
+        if check:
+            new = new.checkpoint()
+            change = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
+                      .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")).first()["d"])
+            if change is None or change <= tolerance:
+                totals = new.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
+                factor = float(totals["n"]) / float(totals["total"]) if totals["n"] else 1.0
+                return new.select("id", (F.col("rank") * F.lit(factor)).alias("rank")), i
         ranks = new
-        if change is None or change <= tolerance:
-            totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
-            factor = float(totals["n"]) / float(totals["total"]) if totals["n"] else 1.0
-            return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("rank")), i
     raise NotConverged(f"ranks still moving after {max_iterations} iterations")
 
 
