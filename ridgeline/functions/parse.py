@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only (\A and \z anchor the whole
+# text; Java's ^ and $ would also accept a trailing line terminator).
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A plain decimal number with a dot: digits, optionally a fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Date layouts accepted for trade dates: ISO and US month/day/year.
 ISO_DATE = "yyyy-MM-dd"
 US_DATE = "M/d/yyyy"

@@ -19,7 +19,7 @@ from ..sources.tables import read_table
 
 SOURCE_LINE_KEY = ["file_name", "line_no"]
 # Integer words: an optional minus sign, then ASCII digits only.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"\A-?[0-9]+\z"
 
 
 def source_lines(spark: SparkSession, root: str, cols: tuple[str, ...] = ("line",)) -> DataFrame:

@@ -374,3 +374,10 @@ def test_csv_and_delimited_readers(spark, tmp_dir):
     assert counts == [3, 3, 3]
     parsed = delimited.parse_csv_lines(lines, "h1,h2,h3", [0, 2], ["first", "third"], min_fields=3)
     assert parsed.collect() == [("a,b", "d"), ("x", None)]
+
+
+def test_number_patterns_reject_trailing_line_terminators(spark):
+    from ridgeline.functions.parse import plain_decimal, strict_int
+    df = spark.createDataFrame([("12",), ("12\u2028",), ("4.5",), ("4.5\u0085",), ("-7",)], "v string")
+    got = [(r[0], r[1]) for r in df.select(strict_int("v"), plain_decimal("v")).collect()]
+    assert got == [(12, 12.0), (None, None), (None, 4.5), (None, None), (-7, -7.0)]
