@@ -94,7 +94,7 @@ def test_trending_state_carries_over_micro_batches(spark, tmp_dir):
     query.awaitTermination()
     got = [(calendar.timegm(r[0].timetuple()), r[1], r[2], r[3]) for r in spark_rows(tags.read_trending(spark, work))]
     assert Counter(got) == Counter(_brute_force_trending(duck_connect(root)))
-    assert len(os.listdir(os.path.join(work, "state"))) >= 3
+    assert len([n for n in os.listdir(os.path.join(work, "top")) if n.startswith("v=")]) >= 3
 
 
 def test_checkpointed_state_equals_published_counts(spark, tmp_dir):
