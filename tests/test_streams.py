@@ -158,3 +158,13 @@ def test_landing_counts_pick_up_new_files_per_interval(spark, tmp_dir):
     got = {(int(r[0].timestamp()), r[1]): r[2] for r in files.read_word_counts(spark, counts_out).collect()}
     assert got == {(base, "x"): 2, (base, "y"): 1, (base, ""): 1, (base, "y\tz"): 1,
                    (base + 3, "x"): 1, (base + 3, ""): 1}
+
+
+def test_trending_prints_each_batch(spark, tmp_dir, capsys):
+    from ridgeline.streaming import tags
+    from ridgeline.streaming.sources import stream_table
+    root = os.path.join(data_dir(), "odd")
+    query = tags.start_trending_tags(stream_table(spark, root, "posts"), tmp_dir, available_now=True,
+                                     console_rows=5)
+    query.awaitTermination()
+    assert "batch_start" in capsys.readouterr().out
