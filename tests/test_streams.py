@@ -168,3 +168,28 @@ def test_trending_prints_each_batch(spark, tmp_dir, capsys):
                                      console_rows=5)
     query.awaitTermination()
     assert "batch_start" in capsys.readouterr().out
+
+
+def test_per_batch_versus_running_counts(spark, tmp_dir):
+    import datetime as dt
+    from ridgeline.streaming import tags
+    from ridgeline.streaming.sources import stream_table
+    # Made-up posts for the test: two deliveries of one post each.
+    feed = os.path.join(tmp_dir, "feed")
+    t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
+    for i, text in enumerate(["#a b #a", "#a #c"]):
+        body = '{"lang": "en", "text": "%s"}' % text
+        spark.createDataFrame([(i, t0 + dt.timedelta(seconds=10 * i), body)],
+                              "seq bigint, arrived_at timestamp, body string") \
+            .coalesce(1).write.parquet(os.path.join(feed, "posts.parquet", f"d={i}"))
+    work = os.path.join(tmp_dir, "work")
+    stream = stream_table(spark, feed, "posts", max_files_per_trigger=1).drop("d")
+    query = tags.start_running_tag_count(stream, os.path.join(work, "ck"), os.path.join(work, "state"),
+                                         available_now=True)
+    query.awaitTermination()
+    published = spark.read.parquet(os.path.join(work, "state"))
+    by_batch = {(r["batch_id"], r["tag"]): r["n"] for r in published.collect()}
+    assert by_batch == {(0, "#a"): 2, (1, "#a"): 3, (1, "#c"): 1}
+    per_batch = tags.tag_occurrences(spark.read.parquet(os.path.join(feed, "posts.parquet", "d=1"))) \
+        .groupBy("tag").count().collect()
+    assert dict(per_batch) == {"#a": 1, "#c": 1}
