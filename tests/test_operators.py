@@ -381,3 +381,23 @@ def test_number_patterns_reject_trailing_line_terminators(spark):
     df = spark.createDataFrame([("12",), ("12\u2028",), ("4.5",), ("4.5\u0085",), ("-7",)], "v string")
     got = [(r[0], r[1]) for r in df.select(strict_int("v"), plain_decimal("v")).collect()]
     assert got == [(12, 12.0), (None, None), (None, 4.5), (None, None), (-7, -7.0)]
+
+
+def test_naive_bayes_matches_closed_form(spark):
+    from pyspark.sql import functions as F
+    root = os.path.join(data_dir(), "sf0.01")
+    rows = census.split_rows(spark, root)
+    cols = census.FEATURES
+    train = rows.where(F.col("side") == "train").select(*cols, "label").collect()
+    test_rows = rows.where(F.col("side") == "test").select("person_id", *cols).collect()
+    x = np.array([[r[c] for c in cols] for r in train], dtype=float)
+    y = np.array([r["label"] for r in train])
+    smoothing = 1.0
+    labels = np.unique(y)
+    log_prior = np.log([(y == c).sum() + smoothing for c in labels]) - np.log(len(y) + len(labels) * smoothing)
+    sums = np.array([x[y == c].sum(axis=0) for c in labels])
+    log_theta = np.log(sums + smoothing) - np.log(sums.sum(axis=1, keepdims=True) + len(cols) * smoothing)
+    xt = np.array([[r[c] for c in cols] for r in test_rows], dtype=float)
+    want = dict(zip([r["person_id"] for r in test_rows], labels[np.argmax(log_prior + xt @ log_theta.T, axis=1)]))
+    got = {pid: pred for pid, _, pred in census.naive_bayes_income(spark, root).collect()}
+    assert got == {pid: int(v) for pid, v in want.items()}
