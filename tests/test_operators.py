@@ -401,3 +401,15 @@ def test_naive_bayes_matches_closed_form(spark):
     want = dict(zip([r["person_id"] for r in test_rows], labels[np.argmax(log_prior + xt @ log_theta.T, axis=1)]))
     got = {pid: pred for pid, _, pred in census.naive_bayes_income(spark, root).collect()}
     assert got == {pid: int(v) for pid, v in want.items()}
+
+
+def test_auc_agrees_with_spark_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+    root = os.path.join(data_dir(), "sf0.01")
+    scored = census._education_scores(spark, root)
+    ours = census.income_roc_auc(spark, root).first()["auc"]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score_d", labelCol="label_d", numBins=0)
+    theirs = evaluator.evaluate(scored.select(F.col("score").cast("double").alias("score_d"),
+                                              F.col("label").cast("double").alias("label_d")))
+    assert abs(ours - theirs) < 1e-9
