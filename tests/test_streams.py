@@ -193,3 +193,9 @@ def test_per_batch_versus_running_counts(spark, tmp_dir):
     per_batch = tags.tag_occurrences(spark.read.parquet(os.path.join(feed, "posts.parquet", "d=1"))) \
         .groupBy("tag").count().collect()
     assert dict(per_batch) == {"#a": 1, "#c": 1}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_trending_matches_duckdb(spark, scale):
+    root = os.path.join(data_dir(), scale)
+    assert_same(streams.trending_hashtags(spark, root), duck_connect(root), streams.TRENDING_HASHTAGS_SQL)
