@@ -71,3 +71,44 @@ def test_strict_int_matches_python_rule(spark, values):
             return int(t)
         return None
     assert got == [rule(v) for v in values]
+
+
+ROWS = st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from(["d1", "d2"]),
+                          st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 5)), max_size=25)
+
+
+@SETTINGS
+@given(ROWS)
+def test_key_violations_match_python(spark, rows):
+    from ridgeline.operators.relational import key_violations
+    df = spark.createDataFrame(rows, "k1 string, k2 string, v int, w int")
+    got = Counter(tuple(r) for r in key_violations(df, ["k1", "k2"], ["v"]).collect())
+    groups: dict = {}
+    for k1, k2, v, _ in rows:
+        total, nulls = groups.get((k1, k2), (0, 0))
+        groups[(k1, k2)] = (total + 1, nulls + (v is None))
+    want = Counter()
+    for (k1, k2), (total, nulls) in groups.items():
+        if total > 1:
+            want[(k1, k2, "duplicate_key", total)] += 1
+        if nulls:
+            want[(k1, k2, "null_value", nulls)] += 1
+    assert got == want
+
+
+@SETTINGS
+@given(ROWS)
+def test_latest_by_key_matches_python(spark, rows):
+    from pyspark.sql import functions as F
+    from ridgeline.operators.relational import latest_by_key
+    df = spark.createDataFrame(rows, "k1 string, k2 string, v int, w int")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in latest_by_key(df, ["k1", "k2"], [F.col("w"), F.col("v")]).collect()}
+
+    def order(row):
+        return (row[3], -1 if row[2] is None else row[2])
+    want = {}
+    for row in rows:
+        key = (row[0], row[1])
+        if key not in want or order(row) > order(want[key]):
+            want[key] = row
+    assert got == {k: (r[2], r[3]) for k, r in want.items()}
