@@ -86,3 +86,11 @@ def test_command_line_runs_a_job(spark, tmp_dir):
     out = os.path.join(tmp_dir, "top")
     assert main(["top_words", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_command_line_explains_a_plan(spark, capsys):
+    import os
+    from ridgeline.__main__ import main
+    assert main(["top_words", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Scan parquet" in out and "ReadSchema" in out
