@@ -112,3 +112,20 @@ def test_latest_by_key_matches_python(spark, rows):
         if key not in want or order(row) > order(want[key]):
             want[key] = row
     assert got == {k: (r[2], r[3]) for k, r in want.items()}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(-5, 5)), min_size=1, max_size=40))
+def test_positions_and_running_totals_follow_the_order(spark, rows):
+    from pyspark.sql import functions as F
+    from ridgeline.operators.relational import running_totals, with_positions
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "i long, k int, v long")
+    order = [F.col("k").desc(), F.col("i").asc()]
+    numbered = {r["i"]: r["pos"] for r in with_positions(df, order, partitions=3).collect()}
+    expected = sorted(range(len(rows)), key=lambda i: (-rows[i][0], i))
+    assert [numbered[i] for i in expected] == list(range(1, len(rows) + 1))
+    totals = {r["i"]: r["v_upto"] for r in running_totals(df, order, ["v"], partitions=3).collect()}
+    acc = 0
+    for i in expected:
+        acc += rows[i][1]
+        assert totals[i] == acc
