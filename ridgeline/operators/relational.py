@@ -57,6 +57,8 @@ def crosstab_zero_filled(df: DataFrame, row_key: str, col_key: str, name: str =
     values = [r[0] for r in df.select(col_key).distinct().limit(max_values + 1).collect()]
     if len(values) > max_values:
         raise ValueError(f"{col_key} has more than {max_values} distinct values")
+    if not values:
+        return df.where(F.lit(False)).select(row_key, col_key, F.lit(0).cast("bigint").alias(name))
     counts = [F.count(F.when(F.col(col_key).eqNullSafe(F.lit(v)), 1)).alias(f"__c{i}")
               for i, v in enumerate(values)]
     wide = df.groupBy(row_key).agg(*counts)

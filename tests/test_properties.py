@@ -129,3 +129,42 @@ def test_positions_and_running_totals_follow_the_order(spark, rows):
     for i in expected:
         acc += rows[i][1]
         assert totals[i] == acc
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.sampled_from(["Good", "Poor", "Very Good"])),
+                max_size=30))
+def test_crosstab_is_zero_filled_and_sums_to_rows(spark, rows):
+    from ridgeline.operators.relational import crosstab_zero_filled
+    df = spark.createDataFrame(rows, "country smallint, rating string")
+    got = {(c, r): n for c, r, n in crosstab_zero_filled(df, "country", "rating").collect()}
+    countries, ratings = {c for c, _ in rows}, {r for _, r in rows}
+    assert set(got) == {(c, r) for c in countries for r in ratings}
+    assert got == {(c, r): sum(1 for x in rows if x == (c, r)) for c in countries for r in ratings}
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="ab é\t", max_size=12), max_size=10))
+def test_words_by_length_matches_python(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {n: list(w) for n, w in text.words_by_length(text.single_space_words(df, "line")).collect()}
+    want: dict = {}
+    for x in lines:
+        for tok in x.split(" "):
+            want.setdefault(len(tok), []).append(tok)
+    assert got == {n: sorted(ws) for n, ws in want.items()}
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="ab\t", max_size=10), max_size=10))
+def test_trailing_empty_fields_dropped_like_java_split(spark, lines):
+    from ridgeline.functions.tokens import drop_trailing_empty, field_split
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [list(r[0]) for r in df.select(drop_trailing_empty(field_split("line", "\t"))).collect()]
+
+    def java_split(s):
+        parts = s.split("\t")
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+    assert got == [java_split(x) for x in lines]
