@@ -413,3 +413,26 @@ def test_auc_agrees_with_spark_evaluator(spark):
     theirs = evaluator.evaluate(scored.select(F.col("score").cast("double").alias("score_d"),
                                               F.col("label").cast("double").alias("label_d")))
     assert abs(ours - theirs) < 1e-9
+
+
+def test_operators_accept_empty_inputs(spark):
+    from pyspark.sql import functions as F
+    from ridgeline.operators import relational
+    from ridgeline.streaming import tags
+    scored = spark.createDataFrame([], "score int, label int")
+    assert ml.roc_auc(scored, "score", "label").collect()[0]["auc"] is None
+    assert ml.roc_points(scored, "score", "label").count() == 0
+    edges = spark.createDataFrame([], "a long, b long")
+    assert graph.mutual_neighbors(edges).count() == 0
+    links = spark.createDataFrame([], "src string, dst string")
+    starts = spark.createDataFrame([("x",)], "start string")
+    assert [tuple(r) for r in graph.reachable(links, starts).collect()] == [("x", "x", 0)]
+    vertices = spark.createDataFrame([], "id string")
+    assert graph.pagerank(vertices, links, 2).count() == 0
+    kept = spark.createDataFrame([], "arrived_at timestamp, text string")
+    assert tags.interval_top_tags(kept).count() == 0
+    rows = spark.createDataFrame([], "k int, v long")
+    assert relational.describe_columns(rows, ["v"]).collect()[0]["n"] == 0
+    assert relational.top_k(rows, [F.col("v").desc()], 3).count() == 0
+    assert relational.rows_at_max(rows, "v").count() == 0
+    assert relational.with_positions(rows, [F.col("v")]).count() == 0
