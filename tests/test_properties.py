@@ -168,3 +168,13 @@ def test_trailing_empty_fields_dropped_like_java_split(spark, lines):
             parts.pop()
         return parts
     assert got == [java_split(x) for x in lines]
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="#aZ ,\n\r", max_size=20), max_size=10))
+def test_hashtag_rule_matches_python(spark, texts):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    got = {tag: n for tag, n in text.hashtag_count(df, F.col("t")).collect()}
+    want = Counter(tok for x in texts for tok in re.split(r"[ \n]", x) if re.fullmatch(r"#[a-z]*", tok))
+    assert got == dict(want)
