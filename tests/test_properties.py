@@ -178,3 +178,33 @@ def test_hashtag_rule_matches_python(spark, texts):
     got = {tag: n for tag, n in text.hashtag_count(df, F.col("t")).collect()}
     want = Counter(tok for x in texts for tok in re.split(r"[ \n]", x) if re.fullmatch(r"#[a-z]*", tok))
     assert got == dict(want)
+
+
+DATES = st.one_of(
+    st.dates().map(lambda d: d.isoformat()),
+    st.dates().map(lambda d: f"{d.month}/{d.day}/{d.year:04d}"),
+    st.text(alphabet="0123456789-/", max_size=10))
+
+
+@SETTINGS
+@given(st.lists(DATES, max_size=12))
+def test_flexible_date_matches_python(spark, values):
+    import datetime as dt
+    from ridgeline.functions.parse import flexible_date
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(flexible_date("v")).collect()]
+
+    def rule(v):
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
+            try:
+                return dt.date.fromisoformat(v)
+            except ValueError:
+                return None
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", v)
+        if m:
+            try:
+                return dt.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+            except ValueError:
+                return None
+        return None
+    assert got == [rule(v) for v in values]
