@@ -208,3 +208,24 @@ def test_flexible_date_matches_python(spark, values):
                 return None
         return None
     assert got == [rule(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.integers(-10, 200), st.integers(-2**31, 2**31 - 1)), max_size=20))
+def test_is_prime_matches_trial_division(spark, values):
+    from ridgeline.functions.numbers import is_prime
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    got = [r[0] for r in df.select(is_prime("v")).collect()]
+
+    def prime(n):
+        if n < 2:
+            return False
+        if n % 2 == 0:
+            return n == 2
+        d = 3
+        while d * d <= n:
+            if n % d == 0:
+                return False
+            d += 2
+        return True
+    assert got == [prime(v) for v in values]
