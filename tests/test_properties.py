@@ -229,3 +229,17 @@ def test_is_prime_matches_trial_division(spark, values):
             d += 2
         return True
     assert got == [prime(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.floats(min_value=-1e6, max_value=1e6, width=32, allow_nan=False), max_size=15))
+def test_float_text_is_shortest_round_trip(spark, values):
+    from ridgeline.functions.strings import float_text
+    df = spark.createDataFrame([(v,) for v in values], "v float")
+    got = [r[0] for r in df.select(float_text("v")).collect()]
+    for v, t in zip(values, got):
+        assert np.float32(float(t)) == np.float32(v)
+        decimals = len(t.split(".")[1])
+        if decimals > 1 or t.split(".")[1] != "0":
+            shorter = f"{float(np.float32(v)):.{decimals - 1}f}"
+            assert np.float32(float(shorter)) != np.float32(v)
