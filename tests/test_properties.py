@@ -243,3 +243,16 @@ def test_float_text_is_shortest_round_trip(spark, values):
         if decimals > 1 or t.split(".")[1] != "0":
             shorter = f"{float(np.float32(v)):.{decimals - 1}f}"
             assert np.float32(float(shorter)) != np.float32(v)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["f1.txt", "f2.txt", "a.txt"]), st.text(alphabet="xy z\t", max_size=10)),
+                max_size=15))
+def test_inverted_index_matches_python(spark, rows):
+    df = spark.createDataFrame(rows, "file_name string, line string")
+    got = {w: list(files) for w, files in text.inverted_index(df, "line", "file_name").collect()}
+    want: dict = {}
+    for name, line in rows:
+        for w in re.findall(r"[^ \t\n\r\f]+", line):
+            want.setdefault(w, set()).add(name)
+    assert got == {w: sorted(files) for w, files in want.items()}
