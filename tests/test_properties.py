@@ -256,3 +256,23 @@ def test_inverted_index_matches_python(spark, rows):
         for w in re.findall(r"[^ \t\n\r\f]+", line):
             want.setdefault(w, set()).add(name)
     assert got == {w: sorted(files) for w, files in want.items()}
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="12 \t,x-", max_size=14), max_size=12))
+def test_adjacency_parsing_matches_python(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = sorted((r[0], list(r[1])) for r in graph.parse_adjacency_lines(df, "line").collect())
+
+    def as_int(t):
+        t = t.strip(" ")
+        return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) and -2**63 <= int(t) < 2**63 else None
+    want = []
+    for x in lines:
+        f = x.split("\t")
+        while f and f[-1] == "":
+            f.pop()
+        if len(f) != 2 or as_int(f[0]) is None:
+            continue
+        want.append((as_int(f[0]), [v for v in (as_int(i) for i in f[1].split(",")) if v is not None]))
+    assert got == sorted(want)
