@@ -276,3 +276,29 @@ def test_adjacency_parsing_matches_python(spark, lines):
             continue
         want.append((as_int(f[0]), [v for v in (as_int(i) for i in f[1].split(",")) if v is not None]))
     assert got == sorted(want)
+
+
+BODIES = st.one_of(
+    st.dictionaries(st.sampled_from(["text", "lang", "id"]),
+                    st.one_of(st.text(alphabet="ab #\né", max_size=8), st.integers(), st.none(),
+                              st.lists(st.integers(), max_size=2)), max_size=3).map(__import__("json").dumps),
+    st.sampled_from(["", "keep-alive", "null", "[]", "{}", '{"text": "cut', '[{"text": "x"}]']))
+
+
+@SETTINGS
+@given(st.lists(BODIES, max_size=12))
+def test_json_string_member_matches_python(spark, bodies):
+    # Made-up delivery bodies for the test, some deliberately broken.
+    import json
+    from ridgeline.functions.json import json_string_field
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r[0] for r in df.select(json_string_field("body", "text")).collect()]
+
+    def rule(b):
+        try:
+            doc = json.loads(b)
+        except ValueError:
+            return None
+        value = doc.get("text") if isinstance(doc, dict) else None
+        return value if isinstance(value, str) else None
+    assert got == [rule(b) for b in bodies]
