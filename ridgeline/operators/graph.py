@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import strict_long
 from ..functions.tokens import drop_trailing_empty, field_split
-from ..session import ensure_checkpoint_dir, scratch_path
+from ..session import ensure_checkpoint_dir, materialize, scratch_path
 
 
 # --- adjacency text ----------------------------------------------------------
@@ -225,4 +225,39 @@ def reachable(edges: DataFrame, starts: DataFrame, max_rounds: int = 10_000, wor
         hop += 1
         new.write.parquet(f"{visited_path}/hops={hop}")
     result = spark.read.schema(pair_schema + ", hops int").parquet(visited_path)
-    return result.select("start", "id", F.col("hops").cast("int").alias("hops"))
\ No newline at end of file
+    return result.select("start", "id", F.col("hops").cast("int").alias("hops"))
+
+def connected_components(edges: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
+    """``(id, component)`` for every vertex of ``edges``; the component is its smallest vertex.
+
+    Each round hangs every vertex's larger neighbours, then its smaller ones,
+    on its smallest neighbour, until all edges point straight at the smallest
+    vertex.  The rounds grow with the logarithm of the longest chain.  Minima
+    are aggregated before they are shuffled, so a vertex with very many
+    neighbours costs little, and every round is stored, which keeps plans short.
+    Edges with a NULL end are left out; an edge from a vertex to itself keeps that vertex.
+    """
+    def hang(rows: DataFrame) -> DataFrame:
+        nearest = rows.groupBy("u").agg(F.min("v").alias("m"))
+        return rows.join(nearest.withColumn("m", F.least("u", "m")), "u")
+
+    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna()
+    loops = pairs.where(F.col("u") == F.col("v")).select("u", F.col("u").alias("m")).distinct()
+    current, before = pairs.where(F.col("u") != F.col("v")), None
+    while True:
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = (hang(both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+                  .distinct())
+        hung = hang(larger)
+        smaller = (hung.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                   .unionByName(hung.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct())
+        current = materialize(smaller, "components")
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    members = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    roots = current.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    found = members.unionByName(roots)
+    alone = loops.select(F.col("u").alias("id"), F.col("m").alias("component")).join(found, "id", "left_anti")
+    return found.unionByName(alone)
