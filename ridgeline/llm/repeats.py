@@ -39,7 +39,7 @@ LENGTH = 200
 PERIOD = 133
 SHORT = LENGTH - PERIOD + 1
 LONG = LENGTH + PERIOD - 1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BUCKET_BITS = 8
 _BYTES = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
