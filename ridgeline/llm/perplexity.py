@@ -30,7 +30,7 @@ from .words import whole_text
 BUCKETS = 64
 #: Tokens counted in a task before their sums are passed on.
 BATCH_TOKENS = 2_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 HIGH = np.uint64(32)
 WORDS, PAIRS, SIDES = "words", "pairs", "sides"
