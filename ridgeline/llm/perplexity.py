@@ -27,7 +27,7 @@ from .hashing import mix, text_slices, word_hashes
 from .samples import fold
 from .words import whole_text
 
-BUCKETS = 64
+MIN_BUCKETS = 64
 #: Tokens counted in a task before their sums are passed on.
 BATCH_TOKENS = 2_000_000
 SLICE_BYTES = 2 << 20
@@ -61,29 +61,29 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def bucket_of(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) >> np.uint64(40)) % np.uint64(BUCKETS)
+def by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """Places of the keys of each bucket, in the order of the keys."""
+    bucket = (mix(keys) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
 
 
-def _dealt(kind: str, keys: np.ndarray, counts: np.ndarray) -> list[tuple]:
+def _dealt(kind: str, keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
     """Rows ``(kind, bucket, keys, counts)`` of sorted keys, one for each bucket that has any."""
-    bucket = bucket_of(keys)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(1, BUCKETS))
-    return [(kind, b, k.tobytes(), c.astype(np.uint32).tobytes())
-            for b, (k, c) in enumerate(zip(np.split(keys[order], cuts), np.split(counts[order], cuts))) if len(k)]
+    return [(kind, b, keys[at].tobytes(), counts[at].astype(np.uint32).tobytes())
+            for b, at in enumerate(by_bucket(keys, buckets)) if len(at)]
 
 
 _DEALT = "kind string, bucket int, keys binary, counts binary"
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts of words and pairs, summed over about ``BATCH_TOKENS`` tokens."""
     def flush() -> pa.RecordBatch:
         rows = []
         for kind, parts in held.items():
             keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-            rows += _dealt(kind, keys, counts)
+            rows += _dealt(kind, keys, counts, buckets)
             parts.clear()
         return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["kind", "bucket", "keys", "counts"]),
                                           pa.schema([("kind", pa.string()), ("bucket", pa.int32()),
@@ -136,8 +136,8 @@ def _discounts(times: list[int]) -> np.ndarray:
 class Model:
     """Totals of a counted model, small enough for every task, and the folder with its arrays."""
 
-    def __init__(self, folder: str, totals: dict[str, dict]):
-        self.folder = folder
+    def __init__(self, folder: str, buckets: int, totals: dict[str, dict]):
+        self.folder, self.buckets = folder, buckets
         words, sides = totals.get(WORDS, {}), totals.get(SIDES, {})
         self.train_tokens, self.distinct = words.get("total", 0), words.get("n", 0)
         self.pair_discounts = _discounts(totals.get(PAIRS, {}).get("times", [0] * 4))
@@ -151,9 +151,7 @@ class Model:
     def look_up(self, kind: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
         """Counts of sorted distinct keys, zero for those that were not seen in training."""
         out = np.zeros((len(keys), width), np.int64)
-        bucket = bucket_of(keys)
-        order = np.argsort(bucket, kind="stable")
-        for b, at in enumerate(np.split(order, np.searchsorted(bucket[order], np.arange(1, BUCKETS)))):
+        for b, at in enumerate(by_bucket(keys, self.buckets)):
             if (kind, b) not in self.files:
                 names = [os.path.join(self.folder, f"{kind}-{b}-{part}.npy") for part in ("keys", "counts")]
                 self.files[kind, b] = tuple(np.load(n, mmap_mode="r") for n in names) if os.path.exists(
@@ -196,6 +194,7 @@ def shared_folder(spark: SparkSession) -> str:
 def count_model(docs: DataFrame, folder: str | None = None) -> Model:
     """Count the texts of ``docs`` and store the model's arrays in ``folder``."""
     folder = folder or shared_folder(docs.sparkSession)
+    buckets = max(MIN_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         """Keep one bucket of words or pairs; pairs also give what is known of their two words."""
@@ -211,18 +210,18 @@ def count_model(docs: DataFrame, folder: str | None = None) -> Model:
             ahead[:, 4] = 1
             parts = [summed(keys >> HIGH, after.astype(np.int64)), summed(keys & np.uint64(0xFFFFFFFF), ahead)]
             both = summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-            rows += [(*row, 0, 0, [0] * 4) for row in _dealt(SIDES, *both)]
+            rows += [(*row, 0, 0, [0] * 4) for row in _dealt(SIDES, *both, buckets)]
         return pd.DataFrame(rows, columns=["kind", "bucket", "keys", "counts", "n", "total", "times"])
 
     schema = f"{_DEALT}, n long, total long, times array<long>"
-    counted = materialize(docs.select(whole_text("text").alias("text")).mapInArrow(_count, _DEALT)
+    counted = materialize(docs.select(whole_text("text").alias("text")).mapInArrow(lambda b: _count(b, buckets), _DEALT)
                           .groupBy("kind", "bucket").applyInPandas(store, schema), "ngram-counts")
     sides = materialize(counted.where("bucket >= 0").select("kind", "bucket", "keys", "counts")
                         .groupBy("kind", "bucket").applyInPandas(store, schema), "ngram-sides")
     totals = (counted.where("bucket < 0").unionByName(sides).groupBy("kind")
               .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
                    *[F.sum(F.get("times", F.lit(i))).alias(f"t{i}") for i in range(4)]).collect())
-    return Model(folder, {r.kind: {"n": r.n, "total": r.total, "times": [r[f"t{i}"] for i in range(4)]}
+    return Model(folder, buckets, {r.kind: {"n": r.n, "total": r.total, "times": [r[f"t{i}"] for i in range(4)]}
                           for r in totals})
 
 

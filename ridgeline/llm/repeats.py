@@ -40,7 +40,7 @@ PERIOD = 133
 SHORT = LENGTH - PERIOD + 1
 LONG = LENGTH + PERIOD - 1
 BLOCK_BYTES = 2 << 20
-BUCKET_BITS = 8
+MIN_BUCKET_BITS = 8
 _BYTES = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -179,10 +179,13 @@ def _judge(rows: pd.DataFrame) -> pd.DataFrame:
 
 def sort_names(blocks: DataFrame, rounds: int) -> DataFrame:
     """Send the names due after ``rounds`` answers and add the marks that come back as ``marks_<rounds>``."""
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(MIN_BUCKET_BITS, (2 * partitions).bit_length())
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block, answers in _blocks(batches, rounds):
             sent = block.ask(answers).sent
-            cuts = np.searchsorted(sent >> np.uint64(64 - BUCKET_BITS), np.arange(1, 1 << BUCKET_BITS))
+            cuts = np.searchsorted(sent >> np.uint64(64 - bits), np.arange(1, 1 << bits))
             parts = {bucket: p.tobytes() for bucket, p in enumerate(np.split(sent, cuts)) if len(p)}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["block"].as_py()] * len(parts), pa.int64()), pa.array(parts.keys(), pa.int32()),
