@@ -38,28 +38,27 @@ def bucket_labels(value: str | Column, bounds: Sequence[tuple[float, str]], defa
     return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
-FLOAT_MAX_DECIMALS = 12
+#: Significant digits that tell any two single-precision values apart.
+FLOAT_DIGITS = 9
 
 
-def float_text(value: str | Column, max_decimals: int = FLOAT_MAX_DECIMALS) -> Column:
+def float_text(value: str | Column) -> Column:
     """Shortest plain decimal text that reads back as the same single-precision value.
 
-    For d = 0, 1, 2, ... the value is rounded to d decimal places (the nearest
-    d-place decimal, so if it does not read back as the same float no d-place
-    text does); the first d that round-trips wins.  Whole numbers keep one
-    decimal (``0.0``).  This does not depend on the JVM's float printer.  Values
-    outside the decimal range (and NaN or infinities) keep Spark's own text.
+    The value is printed with 1, 2, ... significant digits and at least one
+    decimal; the first text that reads back as the same value wins.  Zero is
+    ``0.0``; NaN and infinities keep Spark's own text.
     """
     v = _col(value).cast("float")
     exact = v.cast("double")
-    choice = None
-    for d in range(max_decimals + 1):
-        text = exact.try_cast(f"decimal(38,{d})").cast("string")
-        if d == 0:
-            text = F.concat(text, F.lit(".0"))
-        hit = text.try_cast("float") == v
-        choice = F.when(hit, text) if choice is None else choice.when(hit, text)
-    return F.when(v.isNotNull(), choice.otherwise(v.cast("string")))
+    whole_digits = F.floor(F.log10(F.abs(exact))).cast("int")
+    choice = F.when(exact == 0, "0.0").when(F.isnan(v) | (F.abs(v) == float("inf")), v.cast("string"))
+    for digits in range(1, FLOAT_DIGITS + 1):
+        decimals = F.greatest(F.lit(1), F.lit(digits - 1) - whole_digits)
+        printed = F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("f")), exact)
+        text = F.regexp_replace(printed, r"(\.\d+?)0+$", "$1")
+        choice = choice.when(text.try_cast("float") == v, text)
+    return F.when(v.isNotNull(), choice)
 
 
 def canonical_pair(a: str | Column, b: str | Column) -> tuple[Column, Column]:

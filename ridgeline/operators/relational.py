@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -42,32 +44,18 @@ def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "n") ->
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
-MAX_PIVOT_VALUES = 10_000
-
-
-def crosstab_zero_filled(df: DataFrame, row_key: str, col_key: str, name: str = "n",
-                         max_values: int = MAX_PIVOT_VALUES) -> DataFrame:
+def crosstab_zero_filled(df: DataFrame, row_key: str, col_key: str, name: str = "n") -> DataFrame:
     """Counts for every (row value, column value) combination, 0 when absent.
 
-    This is a pivot: the distinct values of ``col_key`` (a small dimension such
-    as rating texts, checked against ``max_values`` just as Spark's own pivot
-    does) become conditional counts in one grouped pass over ``row_key``; the
-    wide row is then turned back into one row per combination.
+    The combinations are the result itself, so the grid of the distinct row and
+    column values is built in full and the grouped counts are joined to it; NULL
+    is a value like any other.
     """
-    values = [r[0] for r in df.select(col_key).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col_key} has more than {max_values} distinct values")
-    if not values:
-        return df.where(F.lit(False)).select(row_key, col_key, F.lit(0).cast("bigint").alias(name))
-    counts = [F.count(F.when(F.col(col_key).eqNullSafe(F.lit(v)), 1)).alias(f"__c{i}")
-              for i, v in enumerate(values)]
-    wide = df.groupBy(row_key).agg(*counts)
-    cells = F.array(*[F.struct(F.lit(v).alias("v"), F.col(f"__c{i}").alias("n"))
-                      for i, v in enumerate(values)])
-    col_type = df.schema[col_key].dataType
-    return (wide.select(row_key, F.explode(cells).alias("__cell"))
-            .select(row_key, F.col("__cell.v").cast(col_type).alias(col_key),
-                    F.col("__cell.n").cast("bigint").alias(name)))
+    counts = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("__n"))
+    found = counts.select(F.col(row_key).alias("__row"), F.col(col_key).alias("__col"), "__n")
+    grid = df.select(row_key).distinct().crossJoin(df.select(col_key).distinct())
+    same = F.col(row_key).eqNullSafe(F.col("__row")) & F.col(col_key).eqNullSafe(F.col("__col"))
+    return grid.join(found, same, "left").select(row_key, col_key, F.coalesce("__n", F.lit(0)).alias(name))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -149,21 +137,20 @@ def sorted_joined_list(values: Column, sep: str = ",") -> Column:
 def with_positions(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in a total order without pulling them into one task.
 
-    Rows are range-partitioned by the order and sorted within partitions; each
-    partition's row count gives the offset of its first row (a tiny table of
-    one row per partition), and a row's position is that offset plus its
-    number inside its partition.
+    Rows are range-partitioned by the order, sorted within partitions and
+    stored with an id that holds the partition (upper bits) and the place in it
+    (lower 33 bits).  Offsets and rows both come from that stored table: the
+    range boundaries are sampled, so a second partitioning could differ.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("__pid", F.spark_partition_id())
+    stored = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("__id", F.monotonically_increasing_id()), "positions")
+    tagged = stored.withColumn("__pid", F.shiftright("__id", 33))
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
-    local = Window.partitionBy("__pid").orderBy(*order)
-    numbered = tagged.withColumn("__local", F.row_number().over(local))
-    return (numbered.join(offsets.hint("broadcast"), "__pid")
-            .withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
-            .drop("__pid", "__local", "__off"))
+    place = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (tagged.join(offsets.hint("broadcast"), "__pid").withColumn(name, (F.col("__off") + place).cast("int"))
+            .drop("__pid", "__id", "__off"))
 
 
 def head_tail(df: DataFrame, order: Sequence[str], n: int, part: str = "part") -> DataFrame:
@@ -236,11 +223,12 @@ def running_totals(df: DataFrame, order: list[Column], cols: Sequence[str], suff
 
     Rows are range-partitioned by ``order``; each partition's totals (one row
     per partition) give the offset its running sums start from, and the sums
-    inside a partition are a window over that partition only.  Adds
+    inside a partition are a window over that partition only.  Both read the
+    stored partitions, since sampled range boundaries differ between runs.  Adds
     ``<col><suffix>`` for each column (inclusive of the current row).
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    tagged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    tagged = materialize(df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()), "totals")
     totals = tagged.groupBy("__pid").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")

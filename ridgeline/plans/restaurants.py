@@ -8,6 +8,8 @@ columns a job touches (nested schema pruning).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +90,12 @@ SELECT restaurant_id, restaurant_name, price_range, currency, table_booking FROM
 """
 
 
-def restaurant_view(spark: SparkSession, root: str, name: str = "restaurant_summary") -> DataFrame:
-    """Register a named view of a few columns (if it does not exist) and read it back."""
+def restaurant_view(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Register a named view of a few columns (if it does not exist) and read it back.
+
+    The default name is made from ``root``, so each data set has a view of its own.
+    """
+    name = name or f"restaurant_summary_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
     cols = restaurants(spark, root).select("restaurant_id", "restaurant_name", "price_range", "currency",
                                            "table_booking")
     return catalog.create_view(spark, name, cols)

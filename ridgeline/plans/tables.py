@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
@@ -15,18 +17,18 @@ PROJECT_TABLES = ["posts", "log_lines", "video_lines", "restaurants", "friend_li
 def register_tables(spark: SparkSession, root: str, database: str, names=tuple(PROJECT_TABLES)) -> None:
     """Register each table in ``database`` under its own name, over its files.
 
-    The tables are external: the catalog points at the existing Parquet data,
-    nothing is copied, and re-registering only replaces the catalog entry.
+    The tables are external: the catalog points at the existing Parquet data
+    and nothing is copied.  A table that exists already is an error; none is dropped.
     """
     if not spark.catalog.databaseExists(database):
         catalog.create_database(spark, database, scratch_path(spark, f"db-{database}"))
     for name in names:
         full = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{table_path(root, name)}'")
 
 
-def describe_tables(spark: SparkSession, root: str, database: str = "ridgeline_tables") -> DataFrame:
-    """Each registered table's top-level columns with position and SQL type."""
+def describe_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Each registered table's top-level columns with position and SQL type; by default in a new database."""
+    database = database or f"ridgeline_tables_{uuid4().hex}"
     register_tables(spark, root, database)
     return catalog.describe_tables(spark, database)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.functions.json import json_string_field
-from ridgeline.operators import graph, matrix, ml, text
+from ridgeline.operators import graph, matrix, ml, relational, text
 from ridgeline.plans import census, staff, words
 from tests.conftest import data_dir
 from tests.oracle import duck_connect, spark_rows
@@ -48,21 +48,21 @@ def test_json_members_need_the_right_type(spark):
     assert got == ["hi #a", None, None, None, None, None, None, None, None, "café"]
 
 
-def test_sort_arrays_keep_duplicates(spark):
-    df = spark.createDataFrame([([38, 27, 43, 3, 9, 82, 10, 3],)], "v array<int>")
-    assert df.select(F.array_sort("v")).first()[0] == [3, 3, 9, 10, 27, 38, 43, 82]
+def test_friend_lists_are_sorted_with_repeats(spark, tmp_dir):
+    from ridgeline.plans import friends
+    lines = ["71\t500,-4, 66,500,x,7", "8\t", "no tab", "12\t3"]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(f"{tmp_dir}/t/friend_lines.parquet")
+    got = {r.id: r.friends for r in friends.sort_friend_lists(spark, f"{tmp_dir}/t").collect()}
+    assert got == {71: [-4, 7, 66, 500, 500], 8: [], 12: [3]}
 
 
-# --- graphs -------------------------------------------------------------------
-
 def test_mutual_friends_hand_checked(spark):
-    # Five people A..E as ids 1..5, each line listing that person's friends.
-    lines = ["1\t2,3,4", "2\t1,3,4,5", "3\t1,2,4,5", "4\t1,2,3,5", "5\t2,3,4"]
+    # A ring of six (10 to 60) with the chords 10-30 and 10-40; 70 hangs on 60 alone.
+    lines = ["10\t20,60,30,40", "20\t30", "30\t40", "40\t50", "50\t60", "70\t60"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     edges = graph.undirected_edges(graph.parse_adjacency_lines(df, "line"))
-    got = {(a, b): m for a, b, m in spark_rows(graph.mutual_neighbors(edges))}
-    assert got == {(1, 2): (3, 4), (1, 3): (2, 4), (1, 4): (2, 3), (2, 3): (1, 4, 5), (2, 4): (1, 3, 5),
-                   (2, 5): (3, 4), (3, 4): (1, 2, 5), (3, 5): (2, 4), (4, 5): (2, 3)}
+    got = {(a, b): m for a, b, m in spark_rows(graph.mutual_neighbors(edges)) if m}
+    assert got == {(10, 20): (30,), (10, 30): (20, 40), (10, 40): (30,), (20, 30): (10,), (30, 40): (10,)}
 
 
 def test_mutual_friends_match_set_intersection_with_hubs(spark):
@@ -98,12 +98,13 @@ def test_pagerank_many_iterations_sum_to_vertex_count(spark):
 
 
 def test_reachable_small_graph(spark):
-    adj = {1: [2, 3, 5, 6, 7], 2: [3], 3: [4], 4: [1], 5: [], 6: [6], 7: [2]}
-    edges = spark.createDataFrame([(str(u), str(v)) for u, vs in adj.items() for v in vs], "src string, dst string")
-    starts = spark.createDataFrame([("1",), ("9",)], "start string")
+    # Two ways from a to e, a loop back from e, and a part that a never reaches.
+    links = ["ab", "bc", "ce", "ad", "de", "eb", "xy", "yx"]
+    edges = spark.createDataFrame([tuple(x) for x in links], "src string, dst string")
+    starts = spark.createDataFrame([("a",), ("y",), ("q",)], "start string")
     got = sorted(spark_rows(graph.reachable(edges, starts)))
-    assert got == sorted([("1", "1", 0), ("1", "2", 1), ("1", "3", 1), ("1", "5", 1), ("1", "6", 1),
-                          ("1", "7", 1), ("1", "4", 2), ("9", "9", 0)])
+    assert got == [("a", "a", 0), ("a", "b", 1), ("a", "c", 2), ("a", "d", 1), ("a", "e", 2), ("q", "q", 0),
+                   ("y", "x", 1), ("y", "y", 0)]
 
 
 def test_reachable_round_limit(spark):
@@ -339,8 +340,11 @@ def test_float_text_and_prime_edges(spark):
     got = [r[0] for r in df.select(float_text("v")).collect()]
     assert got[0] == "0.0" and got[1] == "-34.506496" and got[4] is None
     assert got[2] is not None and got[3] == "NaN" and float(got[5]) == np.float32(1e-7)
-    big = spark.createDataFrame([(2_147_483_647,), (4_294_967_311,)], "n long")
-    assert [r[0] for r in big.select(is_prime("n")).collect()] == [True, None]
+    small = spark.createDataFrame([(4.9196947e-6,), (1e-4,), (1.4e-45,)], "v float")
+    assert [r[0] for r in small.select(float_text("v")).collect()] == ["0.0000049196947", "0.0001", "0." + "0" * 44 + "1"]
+    assert spark.range(2_147_483_647, 2_147_483_648).select(is_prime("id")).first()[0] is True
+    with pytest.raises(Exception, match="is_prime takes values"):
+        spark.range(4_294_967_311, 4_294_967_312).select(is_prime("id")).collect()
 
 
 def test_views_by_sql_text(spark):
@@ -356,14 +360,14 @@ def test_views_by_sql_text(spark):
 def test_csv_and_delimited_readers(spark, tmp_dir):
     from pyspark.sql import functions as F
     from ridgeline.sources import delimited
-    path = os.path.join(tmp_dir, "cars.csv")
+    path = os.path.join(tmp_dir, "plants.csv")
     with open(path, "w") as f:
-        f.write("make,num-of-doors,price\naudi,four,13950\nbmw,?,?\n")
+        f.write("plant,leaf-count,height\nfern,many,42\nmoss,?,?\n")
     as_text = delimited.read_csv(spark, path)
-    assert as_text.schema.simpleString() == "struct<make:string,num-of-doors:string,price:string>"
+    assert as_text.schema.simpleString() == "struct<plant:string,leaf-count:string,height:string>"
     inferred = delimited.read_csv_inferred(spark, path, null_value="?")
-    assert dict(inferred.dtypes)["price"] == "int"
-    assert [r[0] for r in inferred.orderBy("make").select("price").collect()] == [13950, None]
+    assert dict(inferred.dtypes)["height"] == "int"
+    assert [r[0] for r in inferred.orderBy("plant").select("height").collect()] == [42, None]
     pipe = os.path.join(tmp_dir, "staff.txt")
     with open(pipe, "w") as f:
         f.write("id|dept|salary\n1|Sales|100\n2|Design|n/a\n3\n")
@@ -436,3 +440,52 @@ def test_operators_accept_empty_inputs(spark):
     assert relational.top_k(rows, [F.col("v").desc()], 3).count() == 0
     assert relational.rows_at_max(rows, "v").count() == 0
     assert relational.with_positions(rows, [F.col("v")]).count() == 0
+
+
+def test_positions_hold_beyond_a_sample(spark, tmp_dir):
+    rows = spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("v"), F.lit("x" * 20).alias("text"))
+    relational.with_positions(rows, [F.col("v")]).write.parquet(f"{tmp_dir}/positions")
+    stored = spark.read.parquet(f"{tmp_dir}/positions")
+    assert stored.count() == 400_000 and stored.where("pos <> v + 1").count() == 0
+
+
+def test_auc_of_many_distinct_scores_is_exact(spark):
+    # Scores 0 to n - 1 where every third one is a positive.
+    n = 150_000
+    scored = spark.range(n).select(F.col("id").alias("s"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    below = sum(2 * (i // 3) for i in range(0, n, 3))
+    for _ in range(2):
+        row = ml.roc_auc(scored, "s", "label").first()
+        assert row.auc == pytest.approx(below / (row.positives * row.negatives), abs=1e-12)
+
+
+def test_crosstab_of_many_column_values(spark):
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("r"), F.when(F.col("id") > 0, F.col("id")).alias("c"))
+    got = relational.crosstab_zero_filled(rows, "r", "c")
+    assert got.agg(F.count("*"), F.sum("n")).first() == (40_000, 20_000)
+    assert got.where("c IS NULL").orderBy("r").select("r", "n").collect() == [(0, 1), (1, 0)]
+
+
+def test_records_with_more_than_one_value_are_malformed(spark):
+    from ridgeline.functions.json import json_string_field
+    good = '{"lang": "en"}'
+    # Bodies made up for the test: text after the object, several objects, brackets that would close the array.
+    bodies = [good, f" {good}\n", f"{good} xyz", good + good, f"{good},{good}", f"{good}] xyz", f"{good},null", "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(json_string_field("body", "lang")).collect()] == ["en", "en"] + [None] * 7
+
+
+def test_listing_tables_keeps_managed_ones(spark, sf001):
+    from ridgeline.plans import tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept_tables")
+    spark.range(3).write.mode("overwrite").saveAsTable("kept_tables.movies")
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        tables.register_tables(spark, sf001, "kept_tables", ["movies"])
+    assert spark.table("kept_tables.movies").count() == 3
+
+
+def test_connected_components(spark):
+    links = [(5, 4), (4, 9), (9, 2), (7, 8), (8, 7), (3, 3), (2, 2), (None, 1), (6, 12), (12, 11), (11, 10), (10, 1)]
+    df = spark.createDataFrame(links, "src long, dst long")
+    got = {r.id: r.component for r in graph.connected_components(df).collect()}
+    assert got == {2: 2, 4: 2, 5: 2, 9: 2, 7: 7, 8: 7, 3: 3, 1: 1, 6: 1, 10: 1, 11: 1, 12: 1}
