@@ -241,7 +241,7 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
         nearest = rows.groupBy("u").agg(F.min("v").alias("m"))
         return rows.join(nearest.withColumn("m", F.least("u", "m")), "u")
 
-    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna()
+    pairs = materialize(edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna().distinct(), "edges")
     loops = pairs.where(F.col("u") == F.col("v")).select("u", F.col("u").alias("m")).distinct()
     current, before = pairs.where(F.col("u") != F.col("v")), None
     while True:
