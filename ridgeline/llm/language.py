@@ -26,6 +26,7 @@ from .samples import fold, sample_by_label
 from .words import whole_text
 
 PER_LANGUAGE = 500
+ITERATIONS = 15
 SIZE_BITS = 12
 ROWS_AT_ONCE = 500
 UNKNOWN = "und"
@@ -119,13 +120,13 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     number = F.array_position(F.lit(model.languages).cast("array<string>"), F.col("lang")) - 1
     if len(model.families) > 1:
         family = F.get(F.lit(model.family_of.tolist()), number.cast("int")).cast("double")
-        fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False).fit(
+        fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=ITERATIONS, standardization=False).fit(
             rows.withColumn("label", family))
         model.family_weights = fitted.coefficientMatrix.toArray().T
         model.family_bias = fitted.interceptVector.toArray()
     for i, (one, other) in enumerate(model.pairs):
         pair = rows.where(number.isin(one, other)).withColumn("label", (number == one).cast("double"))
-        fitted = LinearSVC(regParam=1e-4, maxIter=40, standardization=False).fit(pair)
+        fitted = LinearSVC(regParam=1e-4, maxIter=ITERATIONS, standardization=False).fit(pair)
         model.pair_weights[:, i], model.pair_bias[i] = fitted.coefficients.toArray(), fitted.intercept
     rows.unpersist()
     return model
