@@ -8,7 +8,8 @@ to the word budget.
 
 The running word count behind the budget is built in two steps, since one
 source may hold most rows: sums per slice of the key order, and a running sum
-inside each slice.
+inside each slice.  Slices are even on the logarithm of the key: whatever the
+weights, a unit of it holds at most 1/e of a source's documents.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def mix_sources(df: DataFrame, size: Column, weight: Column, doc_id: str = "doc_
     ratio = F.col("target") / F.greatest("source_size", F.lit(1))
     placed = (drawn.join(targets, "source_key")
               .withColumns({"epochs": F.floor(ratio),
-                            "slice": F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("rows") / SLICE_ROWS))})
+                            "slice": F.floor(F.log("key") * F.ceil(F.col("rows") / SLICE_ROWS))})
               .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")))
     in_order = Window.partitionBy("source_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (placed.groupBy("source_key", "slice").agg(F.sum("size").alias("words"))
