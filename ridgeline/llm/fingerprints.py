@@ -89,7 +89,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, cuts = docs.agg(F.min("doc_id"), F.percentile_approx(
         "doc_id", F.lit([i / n for i in range(1, n + 1)]), F.lit(100 * n))).first()
-    splitters = sorted({c for c in cuts or [] if c > first}) or [(first or 0) + 1]
+    splitters = sorted({c for c in cuts or [] if c > first}) or [first or 0]
     at = _stretch(F.col("doc_id"), splitters)
     places = F.array_compact(F.array(
         F.struct(at.alias("stretch"), F.lit(False).alias("guest")),
