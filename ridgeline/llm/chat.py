@@ -78,6 +78,12 @@ def _role_numbers(roles: pd.Series) -> np.ndarray:
     return roles.map({role: i + 1 for i, role in enumerate(ROLES)}).fillna(0).astype(int).to_numpy()
 
 
+def _bounds(rows: pd.DataFrame, *keys: str) -> np.ndarray:
+    """Where each run of rows with equal keys begins, and the number of rows."""
+    changes = [rows[k].to_numpy()[1:] != rows[k].to_numpy()[:-1] for k in keys]
+    return np.concatenate([[0], np.flatnonzero(np.any(changes, axis=0)) + 1, [len(rows)]])
+
+
 def _render(text: str | None, joined: bool, between: str, role: str, first: bool, last: bool) -> str:
     close = "" if first else "<|end|>\n"
     head = "\n\n" if joined else close + (f"<|{between}|>\n<|end|>\n" if between else "") + f"<|{role}|>\n"
@@ -108,36 +114,40 @@ def repair_turns(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
     by_stretch = F.pmod(F.xxhash64("key", "stretch"), F.lit(bins))
 
     def measure(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for (key, part), own in group.sort_values(["number", "known"]).groupby(["key", "stretch"]):
-            found.append((key, part, stretch_costs(_role_numbers(own["known"])).ravel()))
-        return pd.DataFrame(found, columns=["key", "stretch", "costs"])
+        own = group.sort_values(["key", "stretch", "number", "known"])
+        given, bounds = _role_numbers(own["known"]), _bounds(own, "key", "stretch")
+        heads = own.iloc[bounds[:-1]]
+        return pd.DataFrame({"key": heads["key"], "stretch": heads["stretch"], "costs": [
+            stretch_costs(given[begin:end]).ravel() for begin, end in zip(bounds, bounds[1:])]})
 
     def chain(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for key, own in group.sort_values("stretch").groupby("key"):
-            states = best_states([np.reshape(c, (STATES, STATES)) for c in own["costs"]], 0)
-            found.append(pd.DataFrame({"key": key, "stretch": own["stretch"], "before": states[:-1],
-                                       "after": states[1:], "closing": [False] * (len(own) - 1) + [True]}))
-        return pd.concat(found)
+        own = group.sort_values(["key", "stretch"])
+        costs, bounds = [np.reshape(c, (STATES, STATES)) for c in own["costs"]], _bounds(own, "key")
+        states = [best_states(costs[begin:end], 0) for begin, end in zip(bounds, bounds[1:])]
+        return pd.DataFrame({"key": own["key"], "stretch": own["stretch"],
+                             "before": [s for way in states for s in way[:-1]],
+                             "after": [s for way in states for s in way[1:]],
+                             "closing": np.isin(np.arange(len(own)) + 1, bounds)})
 
     def repair(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        ordered = group.sort_values(["number", "known", "role", "text"])
-        for _, own in ordered.groupby(["key", "stretch"]):
-            start, end, closing = own[["before", "after", "closing"]].iloc[0]
-            states = best_states([STEP_COSTS[r] for r in _role_numbers(own["known"])], int(start), int(end))
-            deeds = [DEEDS[step] for step in zip(states[:-1], states[1:])]
-            names = [ROLES[s - 1] for s in states[1:]]
-            between = [ROLES[put - 1] if put else None for _, put in deeds]
-            last = [False] * (len(own) - 1) + [bool(closing)]
-            found.append(pd.DataFrame({
-                "conv": own["conv"], "number": own["number"], "place": np.arange(len(own)), "role": own["role"],
-                "text": own["text"], "new_role": names, "joined": [joined for joined, _ in deeds],
-                "inserted": between, "rendered": [
-                    _render(text, joined, put, name, before == 0, end_here) for text, (joined, _), put, name, before,
-                    end_here in zip(own["text"], deeds, between, names, states, last)]}))
-        return pd.concat(found)
+        own = group.sort_values(["key", "stretch", "number", "known", "role", "text"])
+        bounds = _bounds(own, "key", "stretch")
+        costs = [STEP_COSTS[r] for r in _role_numbers(own["known"])]
+        before, after = own["before"].to_numpy(), own["after"].to_numpy()
+        steps = []
+        for begin, end in zip(bounds, bounds[1:]):
+            states = best_states(costs[begin:end], int(before[begin]), int(after[begin]))
+            steps += zip(states[:-1], states[1:])
+        joined, between = zip(*(DEEDS[step] for step in steps))
+        names = [ROLES[s - 1] for _, s in steps]
+        between = [ROLES[put - 1] if put else None for put in between]
+        last = own["closing"].to_numpy() & np.isin(np.arange(len(own)) + 1, bounds)
+        return pd.DataFrame({
+            "conv": own["conv"], "number": own["number"],
+            "place": np.arange(len(own)) - np.repeat(bounds[:-1], np.diff(bounds)), "role": own["role"],
+            "text": own["text"], "new_role": names, "joined": joined, "inserted": between, "rendered": [
+                _render(text, join, put, name, state == 0, end_here) for text, join, put, name, (state, _), end_here
+                in zip(own["text"], joined, between, names, steps, last)]})
 
     costs = (rows.select("key", "stretch", "number", "known").groupBy(by_stretch.alias("bin"))
              .applyInPandas(measure, "key long, stretch long, costs array<double>"))
