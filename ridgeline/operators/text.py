@@ -39,12 +39,10 @@ def prefix_word_count(df: DataFrame, text: str = "line", prefix: str = "a") -> D
     """Word counts restricted to words starting with ``prefix`` in either case.
 
     The filter runs before the shuffle, so only qualifying words are exchanged.
-    The test is on the first character only (ASCII case folding).
+    ASCII letters match in any mix of cases.
     """
     words = explode_tokens(df, whitespace_words(text))
-    first = F.substring("word", 1, len(prefix))
-    qualifying = words.where(first.isin(prefix.lower(), prefix.upper()))
-    return count_tokens(qualifying)
+    return count_tokens(words.where(F.col("word").rlike(rf"(?i)^\Q{prefix}\E")))
 
 
 def hashtag_tokens(df: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> DataFrame:

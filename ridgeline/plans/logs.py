@@ -121,10 +121,10 @@ FROM vals
 def prime_flags(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct 32-bit integer word in the files, flagged prime or not.
 
-    Values are made distinct before the primality test, so the per-value trial
-    division runs once per value however often it occurs.
+    Only values are made distinct, so files that landed twice need no earlier
+    step and the trial division runs once per value however often it occurs.
     """
-    words = source_lines(spark, root).select(F.explode(whitespace_words("line")).alias("w"))
+    words = read_table(spark, root, "log_lines").select(F.explode(whitespace_words("line")).alias("w"))
     ints = words.where(F.col("w").rlike(SIGNED_DIGITS)).select(F.col("w").try_cast("int").alias("value"))
     values = ints.where(F.col("value").isNotNull()).distinct()
     return values.select("value", is_prime("value").alias("is_prime"))

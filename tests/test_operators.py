@@ -32,6 +32,12 @@ def test_prefix_words_keep_spelling(spark):
     assert got == {"And": 1, "and": 2, "a": 1, "apple": 1}
 
 
+def test_longer_prefix_matches_any_case(spark):
+    df = spark.createDataFrame([("Abbey aBle ABLE cab a.b",), (None,)], "line string")
+    assert dict(spark_rows(text.prefix_word_count(df, "line", "ab"))) == {"Abbey": 1, "aBle": 1, "ABLE": 1}
+    assert dict(spark_rows(text.prefix_word_count(df, "line", "A."))) == {"a.b": 1}
+
+
 def test_words_by_length_keeps_repeats_and_empty_tokens(spark):
     df = spark.createDataFrame([("b a  b",)], "line string")
     tokens = text.single_space_words(df, "line")
