@@ -40,8 +40,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of the words."""
     text = whole_text("text")
-    times = mix_sources(docs, word_count(text), text_quality(text)).where("times > 0").select(
-        "doc_id", F.col("times").alias("__times"))
+    times = (mix_sources(docs, word_count(text), text_quality(text)).where("times > 0")
+             .groupBy("doc_id").agg(F.max("times").alias("__times")))
     return (docs.join(times, "doc_id").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
             .select(*docs.columns))
 
