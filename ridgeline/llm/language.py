@@ -28,7 +28,7 @@ from .words import whole_text
 PER_LANGUAGE = 500
 ITERATIONS = 15
 SIZE_BITS = 12
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 200
 UNKNOWN = "und"
 #: Families of common languages; a language that is not listed is a family of its own.
 FAMILIES = {

@@ -82,9 +82,12 @@ def table_clusters(sets: DataFrame) -> DataFrame:
     """``(doc_id, cluster)`` of the documents that share a table key with another one."""
     parts = sets.select("doc_id", F.posexplode("keys").alias("place", "key"))
     shared = parts.groupBy("place", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    sides = (parts.join(shared, ["place", "key"]).groupBy("doc_id")
-             .agg(F.collect_list(F.when(F.col("place") < SIDE, F.xxhash64("place", "key"))).alias("one"),
-                  F.collect_list(F.when(F.col("place") >= SIDE, F.xxhash64("place", "key"))).alias("other")))
+    # Stored, as the tables are read twice: for their smallest ids and for the links to them.
+    sides = materialize(
+        parts.join(shared, ["place", "key"]).groupBy("doc_id")
+        .agg(F.collect_list(F.when(F.col("place") < SIDE, F.xxhash64("place", "key"))).alias("one"),
+             F.collect_list(F.when(F.col("place") >= SIDE, F.xxhash64("place", "key"))).alias("other"))
+        .where("size(one) > 0 and size(other) > 0"), "table-sides")
     tables = (sides.select("doc_id", F.explode("one").alias("a"), "other")
               .select("doc_id", "a", F.explode("other").alias("b")))
     leaders = (tables.groupBy("a", "b").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
@@ -126,9 +129,11 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_ro
     """``(src, dst)`` links that join all documents of a cluster whose full sets are alike."""
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    # Stored, so that Spark knows its size and shuffles no other texts where it is small enough to broadcast.
+    placed = materialize(clusters.join(sizes, "cluster").withColumn("own", own), "near-blocks")
     one, other = F.least("own", "other"), F.greatest("own", "other")
     bins = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (docs.join(clusters.join(sizes, "cluster"), "doc_id").withColumn("own", own)
+    dealt = (docs.join(placed, "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("task", F.xxhash64("cluster", one, other))
              .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod("task", F.lit(bins))).otherwise(F.col("task")))
