@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A plain decimal number with a dot: digits, optionally a fraction.
 DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The same with an optional exponent.
+NUMBER_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date layouts accepted for trade dates: ISO and US month/day/year.
 ISO_DATE = "yyyy-MM-dd"
 US_DATE = "M/d/yyyy"

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.parse import NUMBER_TEXT, strict_long
 from ..session import materialize
 
 
@@ -77,6 +78,28 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"stack({len(columns)}, {parts}) AS (column_name, n, mean, stddev, min, max)")
 
 
+def profile_text_columns(df: DataFrame, sentinels: Sequence[str] = ("", "?")) -> DataFrame:
+    """Type, missing and distinct values of every text column: ``column_name, data_type, missing, distinct_values``.
+
+    Outer spaces are ignored; NULL and ``sentinels`` are missing.  A column is
+    ``bigint`` if all its values are integers of 64 bits, else ``double`` if all
+    are decimal numbers, else ``string`` (also without any value).  Values are
+    counted before they are compared, so repeated ones are looked at once.
+    """
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.trim(F.col(c)).alias("value"))
+                                          for c in df.columns])).alias("cell")).select("cell.*")
+    known = F.when(~F.col("value").isin(*sentinels), F.col("value"))
+    values = cells.select("column_name", known.alias("value")).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    whole = strict_long("value", trim=False).isNotNull()
+    data_type = (F.when(F.count("value") == 0, "string").when(F.every(F.col("value").isNull() | whole), "bigint")
+                 .when(F.every(F.col("value").isNull() | F.col("value").rlike(NUMBER_TEXT)), "double")
+                 .otherwise("string"))
+    return values.groupBy("column_name").agg(
+        data_type.alias("data_type"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+        .alias("missing"), F.count("value").alias("distinct_values"))
+
+
 def key_violations(df: DataFrame, keys: Sequence[str], not_null: Sequence[str]) -> DataFrame:
     """Keys that break a primary key (held by several rows) or a NOT NULL rule.
 

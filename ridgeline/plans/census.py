@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import is_missing, strict_int
 from ..operators import ml, relational
+from ..session import materialize, scratch_path
+from ..sources import delimited
 from ..sources.tables import read_table
 
 NUMERIC_COLUMNS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
@@ -303,3 +305,14 @@ def census_multinomial_regression(spark: SparkSession, root: str) -> DataFrame:
 def describe_census(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the cast numeric columns (count, mean, deviation, range)."""
     return relational.describe_columns(census_cast_columns(spark, root), NUMERIC_COLUMNS)
+
+
+def profile_census_csv(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Infer the column types of a CSV extract, store its records with them and report on each column."""
+    records = delimited.read_csv(spark, source)
+    profile = materialize(relational.profile_text_columns(records), "census-profile")
+    # One row per column of the extract.
+    types = {row.column_name: row.data_type for row in profile.collect()}
+    known = records.select(*[F.when(~is_missing(c), F.trim(c)).alias(c) for c in records.columns])
+    relational.cast_columns(known, types).write.parquet(out or scratch_path(spark, "census-typed"))
+    return profile

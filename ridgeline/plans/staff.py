@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relational
-from ..sources import catalog
+from ..sources import catalog, delimited
 from ..session import work_database
 from ..sources.tables import read_table
 
 STAFF_COLUMNS = ["employee_id", "department", "firstname", "lastname", "gender", "years_with_company",
                  "hiredate", "jobtitle", "salary", "managerid", "loaded_at"]
+STAFF_TYPES = ("employee_id bigint, department string, firstname string, lastname string, gender string, "
+               "years_with_company int, hiredate date, jobtitle string, salary int, managerid bigint, loaded_at timestamp")
 KEY = ["department", "lastname", "years_with_company"]
 # Newest load first, then the greatest employee id, then the greatest salary;
 # the remaining columns only make the choice deterministic for full ties.
@@ -81,3 +83,17 @@ DEPARTMENT_TITLES_SQL = "SELECT DISTINCT department, jobtitle FROM staff_entries
 
 def department_titles(spark: SparkSession, root: str) -> DataFrame:
     return relational.distinct_rows(entries(spark, root), ["department", "jobtitle"])
+
+
+def import_staff_csv(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """Load employee records from CSV text whose header has spaced column names into a typed table.
+
+    Spaces in the names become underscores, and values that don't fit their
+    column's type NULL.  ``table`` defaults to a fresh name.
+    """
+    table = table or f"`{work_database(spark)}`.`staff_import_{uuid.uuid4().hex[:10]}`"
+    records = relational.rename_columns(delimited.read_csv(spark, source, multi_line=True))
+    types = dict(field.split(" ") for field in STAFF_TYPES.split(", "))
+    catalog.create_table(spark, table, STAFF_TYPES)
+    catalog.insert_rows(relational.cast_columns(records, types).select(*types), table)
+    return spark.table(table)

@@ -241,6 +241,30 @@ def top_volume_days(spark: SparkSession, root: str) -> DataFrame:
     return relational.rows_at_max(quotes(spark, root), "volume").select("ticker", "trade_date", "volume")
 
 
+STOCK_MONTHLY_RETURNS_SQL = _DATED_SQL + """
+, c AS (SELECT ticker, strftime(d, '%Y-%m') AS month, d, max(close) AS close FROM d
+        WHERE close IS NOT NULL AND NOT isnan(close) GROUP BY ALL),
+m AS (SELECT ticker, month, arg_min(close, d) AS first_close, arg_max(close, d) AS last_close FROM c GROUP BY ALL)
+SELECT *, CASE WHEN first_close <> 0 THEN (last_close::DOUBLE - first_close) / first_close::DOUBLE END AS monthly_return
+FROM m
+"""
+
+
+def stock_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """First and last close of every ticker's month and the return between them.
+
+    Of several closes on one day the greatest counts.  Both ends come from one
+    partially aggregated pass; the return is NULL where the first close is 0.
+    """
+    closes = (dated(quotes(spark, root)).where(F.col("close").isNotNull() & ~F.isnan("close"))
+              .select("ticker", F.date_format("d", "yyyy-MM").alias("month"), "d", "close"))
+    ends = closes.groupBy("ticker", "month").agg(F.min(F.struct("d", (-F.col("close")).alias("negated"))).alias("a"),
+                                                 F.max(F.struct("d", "close")).alias("b"))
+    return (ends.select("ticker", "month", (-F.col("a.negated")).alias("first_close"),
+                        F.col("b.close").alias("last_close"))
+            .withColumn("monthly_return", F.try_divide(_d("last_close") - _d("first_close"), _d("first_close"))))
+
+
 # --- key checks and export -------------------------------------------------
 
 STOCK_KEY_VIOLATIONS_SQL = """

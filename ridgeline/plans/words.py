@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.strings import string_features as features
 from ..operators import graph
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
 
 REACH_STARTS = ["and", "the", "of"]
@@ -97,3 +97,16 @@ def reachable_words(spark: SparkSession, root: str, starts=tuple(REACH_STARTS),
     _, edges = word_graph_parts(spark, root)
     start_df = spark.createDataFrame([(s,) for s in starts], "start string")
     return graph.reachable(edges, start_df, max_rounds=max_rounds)
+
+
+def word_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every word with the smallest word it is linked to through any chain of associations.
+
+    ``size`` is the number of words in the component; a word without links is one of its own.
+    """
+    vertices, edges = word_graph_parts(spark, root)
+    found = graph.connected_components(edges)
+    labelled = materialize(vertices.join(found, "id", "left").select(
+        F.col("id").alias("word"), F.coalesce("component", "id").alias("component")), "word-components")
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select("word", "component", "size")

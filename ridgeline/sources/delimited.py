@@ -18,9 +18,15 @@ def _schema(schema: T.StructType | str) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
-    """CSV with a header; every column is read as a string."""
-    return spark.read.option("header", header).option("sep", sep).csv(path)
+def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
+             multi_line: bool = False) -> DataFrame:
+    """CSV with a header; every column is read as a string.
+
+    An unquoted empty field is NULL and a quoted one the empty string.  Quotes
+    inside a quoted value are doubled.  ``multi_line`` lets values hold line
+    breaks; each file is then read by one task.
+    """
+    return spark.read.options(header=header, sep=sep, escape='"', nullValue="\u0000", multiLine=multi_line).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, null_value: str = "?", sep: str = ",") -> DataFrame:
