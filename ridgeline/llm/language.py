@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from ..sources.tables import read_table
 from .hashing import text_slices
 from .samples import fold, sample_by_label
-from .words import whole_text
+from .words import pass_long_texts, whole_text
 
 PER_LANGUAGE = 500
 ITERATIONS = 15
@@ -111,6 +111,7 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit on the ``text`` and non-null ``lang`` of ``docs``, at most ``per_language`` documents of each."""
+    pass_long_texts(docs.sparkSession)
     chosen = sample_by_label(docs, "lang", per_language)
     # A few thousand ids at most, so they can go to every task.
     tasks = docs.sparkSession.sparkContext.defaultParallelism

@@ -28,7 +28,7 @@ from ..operators.graph import connected_components
 from ..session import materialize
 from ..sources.tables import read_table
 from .hashing import mix, shingle_hashes, text_slices, word_hashes
-from .words import whole_text
+from .words import pass_long_texts, whole_text
 
 SHINGLE_WORDS = 5
 SIDE = 12
@@ -159,6 +159,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     has its whole sequence as its one shingle.  NULL, empty and blank texts
     have none and are linked with nothing.  Rows that repeat an id stay together.
     """
+    pass_long_texts(df.sparkSession)
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     signed = materialize(signatures(docs), "shingle-signatures")
     sets = materialize(signed.where("n_shingles > 0").groupBy("digest")

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .words import whole_text
+from .words import pass_long_texts, whole_text
 
 MARKER = "▁"
 MARKED_WORD = re.compile(" *[^ ]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
 #: A task's table is emptied when it holds more words than this (some 100 MB).
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 #: Text that is looked up at a time.
 SLICE_BYTES = 2 << 20
 
@@ -132,6 +132,7 @@ def encode_and_decode(df: DataFrame, model_path: str, text: str = "text", name:
     with open(model_path, "rb") as file:
         model = file.read()
     by_chunk = splits_at_markers(model)
+    pass_long_texts(df.sparkSession)
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

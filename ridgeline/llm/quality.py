@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ..sources.tables import read_table
 from .hashing import text_slices, word_hashes
 from .samples import fold, sample_by_label
-from .words import whole_text
+from .words import pass_long_texts, whole_text
 
 PER_LABEL = 2000
 WORD_BITS = 12
@@ -104,6 +104,7 @@ def _sparse_arrays(texts: pa.Array, lengths: pa.Array) -> pa.Array:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL):
     """Factorisation machine for ``labels.quality`` from ``doc_id, text, n_chars``; None without both labels."""
+    pass_long_texts(docs.sparkSession)
     chosen = sample_by_label(labels.where(F.col("quality").isin(0, 1)), "quality", per_label)
     # Two labels of per_label ids each at most, so they can go to every task.
     found = _sparse_arrays(whole_text("text"), F.col("n_chars").cast("long"))

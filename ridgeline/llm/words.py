@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
+ROWS_PER_BATCH = 1000
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 
+def pass_long_texts(spark: SparkSession) -> None:
+    """Have the session hand rows to Python at most ``ROWS_PER_BATCH`` at a time.
+
+    Spark's usual batch of 10,000 rows suits short rows; of whole documents it
+    takes tens of megabytes, several times over, in each task.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
+        spark.conf.set(setting, ROWS_PER_BATCH)
+
+
 def whole_text(text: str | Column) -> Column:
     """The text itself, an empty one for NULL."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
