@@ -8,8 +8,9 @@ message in front of it.
 
 The cost of a stretch of turns, from each role before it to each role after
 it, is a small matrix.  Conversations are cut into stretches of at most
-``STRETCH`` turn numbers: their matrices are found first, the best roles at
-the cuts follow from them, and every stretch is then repaired alone.
+``STRETCH`` turn numbers, and these into pieces of as many rows where numbers
+repeat or are missing: their matrices are found first, the best roles at the
+cuts follow from them, and every piece is then repaired alone.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import with_positions
+from ..session import materialize
 from ..sources.tables import read_table
 
 ROLES = ["system", "user", "assistant"]
@@ -90,6 +93,23 @@ def _render(text: str | None, joined: bool, between: str, role: str, first: bool
     return head + (text or "").replace("<|", "< |") + ("<|end|>\n" if last else "")
 
 
+def in_pieces(rows: DataFrame, size: int) -> DataFrame:
+    """Rows with the ``piece`` of their stretch they belong to; no piece has more than ``size`` rows.
+
+    Only stretches with more rows than that are sorted and numbered as a whole.
+    """
+    keys = ["key", "stretch"]
+    crowded = F.broadcast(materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                                      .where(F.col("n") > size).drop("n"), "crowded-stretches"))
+    # The row id spreads equal rows over several partitions.
+    order = [F.col(c).asc_nulls_last() for c in [*keys, "number", "known", "role", "text", "row"]]
+    placed = with_positions(rows.join(crowded, keys).withColumn("row", F.monotonically_increasing_id()), order)
+    starts = F.broadcast(placed.groupBy(*keys).agg(F.min("pos").alias("start")))
+    piece = F.floor((F.col("pos") - F.col("start")) / F.lit(size)).cast("long")
+    return (rows.join(crowded, keys, "left_anti").withColumn("piece", F.lit(0).cast("long"))
+            .unionByName(placed.join(starts, keys).withColumn("piece", piece).select(*rows.columns, "piece")))
+
+
 def repair_turns(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """Every turn with its repaired role and its piece of the rendered conversation.
 
@@ -110,28 +130,29 @@ def repair_turns(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
                          F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
             .withColumn("key", F.xxhash64("conv"))
             .withColumn("stretch", F.floor(F.col("number") / F.lit(stretch)).cast("long")))
+    rows = in_pieces(rows, stretch)
     bins = 4 * int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_stretch = F.pmod(F.xxhash64("key", "stretch"), F.lit(bins))
+    by_stretch = F.pmod(F.xxhash64("key", "stretch", "piece"), F.lit(bins))
 
     def measure(group: pd.DataFrame) -> pd.DataFrame:
-        own = group.sort_values(["key", "stretch", "number", "known"])
-        given, bounds = _role_numbers(own["known"]), _bounds(own, "key", "stretch")
+        own = group.sort_values(["key", "stretch", "piece", "number", "known"])
+        given, bounds = _role_numbers(own["known"]), _bounds(own, "key", "stretch", "piece")
         heads = own.iloc[bounds[:-1]]
-        return pd.DataFrame({"key": heads["key"], "stretch": heads["stretch"], "costs": [
+        return pd.DataFrame({"key": heads["key"], "stretch": heads["stretch"], "piece": heads["piece"], "costs": [
             stretch_costs(given[begin:end]).ravel() for begin, end in zip(bounds, bounds[1:])]})
 
     def chain(group: pd.DataFrame) -> pd.DataFrame:
-        own = group.sort_values(["key", "stretch"])
+        own = group.sort_values(["key", "stretch", "piece"])
         costs, bounds = [np.reshape(c, (STATES, STATES)) for c in own["costs"]], _bounds(own, "key")
         states = [best_states(costs[begin:end], 0) for begin, end in zip(bounds, bounds[1:])]
-        return pd.DataFrame({"key": own["key"], "stretch": own["stretch"],
+        return pd.DataFrame({"key": own["key"], "stretch": own["stretch"], "piece": own["piece"],
                              "before": [s for way in states for s in way[:-1]],
                              "after": [s for way in states for s in way[1:]],
                              "closing": np.isin(np.arange(len(own)) + 1, bounds)})
 
     def repair(group: pd.DataFrame) -> pd.DataFrame:
-        own = group.sort_values(["key", "stretch", "number", "known", "role", "text"])
-        bounds = _bounds(own, "key", "stretch")
+        own = group.sort_values(["key", "stretch", "piece", "number", "known", "role", "text"])
+        bounds = _bounds(own, "key", "stretch", "piece")
         costs = [STEP_COSTS[r] for r in _role_numbers(own["known"])]
         before, after = own["before"].to_numpy(), own["after"].to_numpy()
         steps = []
@@ -144,16 +165,17 @@ def repair_turns(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
         last = own["closing"].to_numpy() & np.isin(np.arange(len(own)) + 1, bounds)
         return pd.DataFrame({
             "conv": own["conv"], "number": own["number"],
-            "place": np.arange(len(own)) - np.repeat(bounds[:-1], np.diff(bounds)), "role": own["role"],
+            "place": own["piece"] * stretch + np.arange(len(own)) - np.repeat(bounds[:-1], np.diff(bounds)),
+            "role": own["role"],
             "text": own["text"], "new_role": names, "joined": joined, "inserted": between, "rendered": [
                 _render(text, join, put, name, state == 0, end_here) for text, join, put, name, (state, _), end_here
                 in zip(own["text"], joined, between, names, steps, last)]})
 
-    costs = (rows.select("key", "stretch", "number", "known").groupBy(by_stretch.alias("bin"))
-             .applyInPandas(measure, "key long, stretch long, costs array<double>"))
+    costs = (rows.select("key", "stretch", "piece", "number", "known").groupBy(by_stretch.alias("bin"))
+             .applyInPandas(measure, "key long, stretch long, piece long, costs array<double>"))
     cuts = costs.groupBy(F.pmod("key", F.lit(bins)).alias("bin")).applyInPandas(
-        chain, "key long, stretch long, before int, after int, closing boolean")
-    repaired = rows.join(cuts, ["key", "stretch"]).groupBy(by_stretch.alias("bin")).applyInPandas(
+        chain, "key long, stretch long, piece long, before int, after int, closing boolean")
+    repaired = rows.join(cuts, ["key", "stretch", "piece"]).groupBy(by_stretch.alias("bin")).applyInPandas(
         repair, "conv string, number long, place long, role string, text string, new_role string, joined boolean, "
                 "inserted string, rendered string")
     return repaired.select(F.col("conv").cast(turns.schema["conv_id"].dataType).alias("conv_id"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from ridgeline.llm import chat
 
 LEGAL = {(None, "system"), (None, "user"), ("system", "user"), ("user", "assistant"), ("assistant", "user")}
@@ -61,3 +63,26 @@ def test_rendered_text_and_odd_rows(spark):
     assert got == {1: "<|user|>\na\n\nb < |end|><|end|>\n<|assistant|>\n<|end|>\n", None: "<|system|>\nx<|end|>\n",
                    2: "<|user|>\n<|end|>\n<|assistant|>\nhi\n\nhi<|end|>\n"}
     assert chat.repair_turns(df.limit(0)).count() == 0
+
+
+def test_crowded_numbers_are_cut_into_pieces(spark):
+    # Turns made up for the test: one conversation without numbers, one that repeats a number, many equal rows.
+    draw = random.Random(8)
+    rows = [(i, turn, draw.choice([*chat.ROLES, "tool", None]), draw.choice(["a", "b", None]))
+            for i, turn in [(1, None), (2, 7)] for _ in range(300)]
+    rows += [(2, n, "user", "c") for n in range(20)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    keyed = df.select(F.col("conv_id").alias("key"), F.lit(0).cast("long").alias("stretch"),
+                      F.coalesce("turn", F.lit(-1)).alias("number"), F.col("role").alias("known"), "role", "text")
+    sizes = [r["count"] for r in chat.in_pieces(keyed, 16).groupBy("key", "stretch", "piece").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 16
+
+    def talks(stretch: int) -> dict:
+        repaired = sorted(chat.repair_turns(df, stretch).collect(), key=lambda r: (r.conv_id, r.position))
+        return {i: [r for r in repaired if r.conv_id == i] for i in (1, 2)}
+
+    cut, whole = talks(16), talks(512)
+    for i in (1, 2):
+        assert len({r.position for r in cut[i]}) == len(cut[i])
+        assert [(r.turn, r.role, r.text) for r in cut[i]] == [(r.turn, r.role, r.text) for r in whole[i]]
+        assert cost_of(cut[i]) == cost_of(whole[i])
