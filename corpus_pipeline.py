@@ -16,10 +16,23 @@ from ridgeline.llm.mixing import mix_sources, text_quality
 from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.pieces import default_model_path, encode_and_decode
 from ridgeline.llm.words import whole_text, word_count
+from ridgeline.operators.relational import with_positions
 from ridgeline.session import materialize
 from ridgeline.sources.tables import read_table
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a ``__key`` that no two rows share and that follows the order of ``doc_id``.
+
+    This is the id itself, or the place in the order of ids (missing ones last) if an id is missing or repeats.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("__key", F.col("doc_id"))
+    stored = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    keys = with_positions(stored.select("doc_id", "__row"), [F.col("doc_id").asc_nulls_last(), F.col("__row")], "__key")
+    return stored.join(keys.select("__row", "__key"), "__row").drop("__row")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; a missing ``lang`` becomes the predicted one."""
     found = docs.withColumn("__found", predicted_language(F.col("text"), fit_languages(docs)))
@@ -28,21 +41,34 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that differ in white space only, keep the one with the longest original text."""
-    return docs.join(equal_texts(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of documents that differ in white space only, keep the one with the longest original text.
+
+    Exactly one row stays for each text, also if rows repeat an id or have none.
+    """
+    keyed = with_row_keys(docs)
+    kept = equal_texts(keyed, "__key").where("kept").select(F.col("doc_id").alias("__key"))
+    return keyed.join(kept, "__key", "left_semi").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose sets of five-word shingles are at least 80 % alike."""
-    return docs.join(near_duplicates(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group whose sets of five-word shingles are at least 80 % alike.
+
+    Exactly one row stays for each group, also if rows repeat an id or have none.
+    """
+    keyed = with_row_keys(docs)
+    kept = near_duplicates(keyed, "__key", percent=80).where("kept").select(F.col("doc_id").alias("__key"))
+    return keyed.join(kept, "__key", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its share of the words."""
-    text = whole_text("text")
-    times = (mix_sources(docs, word_count(text), text_quality(text)).where("times > 0")
-             .groupBy("doc_id").agg(F.max("times").alias("__times")))
-    return (docs.join(times, "doc_id").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
+    """Repeat or leave out documents so that each source comes near its share of the words.
+
+    Rows that repeat an id or have none are drawn each on its own.
+    """
+    keyed, text = with_row_keys(docs), whole_text("text")
+    times = (mix_sources(keyed, word_count(text), text_quality(text), "__key").where("times > 0")
+             .select(F.col("doc_id").alias("__key"), F.col("times").alias("__times")))
+    return (keyed.join(times, "__key").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
             .select(*docs.columns))
 
 

@@ -13,3 +13,16 @@ def test_near_copies_from_80_percent(spark):
     rows = [(1, text()), (2, text(30, 60)), (3, text(20, 45, 80))]  # 2 is 90/110 like 1, 3 is 85/115 like 1
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
+def test_rows_with_missing_and_repeated_ids(spark):
+    # Rows made up for the test: missing and repeated ids, with equal texts and with texts of their own.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c", "d"))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (5, four), (6, one)]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies):
+        kept = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+        assert len(kept) == 4 and set(kept) == {(6, one), (None, two), (5, three), (5, four)}
+    distinct = docs.distinct().where("doc_id IS NULL OR doc_id = 5")
+    mixed = corpus_pipeline.mixed_sources(spark, distinct, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {(None, one), (None, two), (5, three), (5, four)}
