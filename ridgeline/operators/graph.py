@@ -8,7 +8,7 @@ lineage with ``checkpoint()`` (written under the session's checkpoint folder).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import strict_long
@@ -92,6 +92,92 @@ def mutual_neighbors(edges: DataFrame) -> DataFrame:
                       F.coalesce(F.col("mutual"), F.array().cast("array<bigint>")).alias("mutual"))
 
 
+HUBS = 6
+BLOCK = 1000
+
+
+def _best_per_user(rows: DataFrame, k: int) -> DataFrame:
+    """``rank`` of each user's first ``k`` suggestions: the most common friends, then the smallest id."""
+    order = Window.partitionBy("user").orderBy(F.desc("common"), "suggested")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _hub_suggestions(hubs_of: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``user, suggested, common``: each user's ``k`` best non-friends by hubs in common, or a few more.
+
+    Users with the same hubs get the same list, so lists are made once for each
+    of the few sets of hubs.  Users who are friends with too many on their list
+    get a longer one in the next round.
+    """
+    kinds = 2 ** HUBS - 1
+    shared = F.bit_count(F.col("own").bitwiseAND(F.col("hubs"))).cast("long")
+    pending, size, found = hubs_of.where("hubs > 0"), 2 * k, []
+    while not pending.isEmpty():
+        smallest = Window.partitionBy("hubs").orderBy("user")
+        best = Window.partitionBy("own").orderBy(F.desc("common"), "suggested")
+        lists = (hubs_of.where("hubs > 0").withColumn("place", F.row_number().over(smallest))
+                 .where(F.col("place") <= size)
+                 .select("hubs", F.col("user").alias("suggested"), F.explode(F.sequence(F.lit(1), F.lit(kinds))).alias("own"))
+                 .select("own", "suggested", shared.alias("common")).where("common > 0")
+                 .withColumn("place", F.row_number().over(best)).where(F.col("place") <= size))
+        lists = materialize(lists, "hub-lists")
+        offered = (pending.join(lists, F.col("hubs") == F.col("own")).where("user <> suggested")
+                   .join(links.select("user", F.col("friend").alias("suggested")), ["user", "suggested"], "left_anti"))
+        found.append(materialize(offered.select("user", "suggested", "common"), "hub-suggestions"))
+        served = found[-1].groupBy("user").count().where(F.col("count") >= k)
+        longer = lists.groupBy("own").count().where(F.col("count") == size).select(F.col("own").alias("hubs"))
+        pending = materialize(pending.join(longer, "hubs", "left_semi").join(served, "user", "left_anti"), "pending")
+        size *= 8
+    rows = hubs_of.select("user", F.col("user").alias("suggested"), F.lit(0).cast("long").alias("common")).limit(0)
+    for part in found:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def suggest_friends(edges: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
+    """``user, rank, suggested, common``: the ``k`` non-friends with the most friends in common.
+
+    ``edges`` (distinct pairs ``a < b``) is read several times, so callers should
+    pass a stored table.  Ties go to the smaller id.  A friend in common is a path
+    of two steps, and a hub with d friends lies on d * d of them.  The ``HUBS``
+    largest hubs are therefore left out of the paths: each user keeps the set of
+    hubs among their friends as bits, and two sets tell how many hubs are shared.
+    Suggestions by hubs alone come from short lists, one for each set.  Friends of
+    other well-connected users are paired in blocks, so that no task gets all
+    pairs of one user.
+    """
+    links = materialize(edges.select(F.col("a").alias("user"), F.col("b").alias("friend")).unionByName(
+        edges.select(F.col("b").alias("user"), F.col("a").alias("friend"))), "links")
+    # Stored, so that Spark sees the sizes of both sides and can split the rows of a hub.
+    degrees = materialize(links.groupBy("friend").agg(F.count(F.lit(1)).alias("degree")), "degrees")
+    hubs = [r.friend for r in degrees.orderBy(F.desc("degree"), "friend").limit(HUBS).collect()]
+    is_hub = F.col("friend").isin(hubs) if hubs else F.lit(False)
+    bits = F.lit(0)
+    for i, hub in enumerate(hubs):
+        bits = F.when(F.col("friend") == hub, 1 << i).otherwise(bits)
+    hubs_of = materialize(links.groupBy("user").agg(F.bit_or(bits).alias("hubs")), "hubs-of-users")
+
+    middle = (links.where(~is_hub).join(hubs_of, "user").join(degrees, "friend")
+              .withColumn("blocks", F.ceil(F.col("degree") / block).cast("int")))
+    one = middle.select("friend", "user", "hubs", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    other = middle.select("friend", F.col("user").alias("user2"), F.col("hubs").alias("hubs2"),
+                          F.pmod(F.xxhash64("user"), "blocks").cast("int").alias("block"))
+    paths = one.join(other, ["friend", "block"]).where("user < user2").select(
+        "user", "user2", "hubs", "hubs2", F.lit(1).alias("paths"), F.lit(False).alias("friends"))
+    known = edges.select(F.col("a").alias("user"), F.col("b").alias("user2"), F.lit(0).alias("hubs"),
+                         F.lit(0).alias("hubs2"), F.lit(0).alias("paths"), F.lit(True).alias("friends"))
+    shared = F.bit_count(F.max("hubs").bitwiseAND(F.max("hubs2")))
+    pairs = (paths.unionByName(known).groupBy("user", "user2")
+             .agg((F.sum("paths") + shared).alias("common"), F.max("friends").alias("friends")).where("NOT friends"))
+    both = pairs.select("common", F.explode(F.array(F.struct("user", F.col("user2").alias("suggested")), F.struct(
+        F.col("user2").alias("user"), F.col("user").alias("suggested")))).alias("pair"))
+    near = _best_per_user(both.select("pair.user", "pair.suggested", "common"), k).drop("rank")
+    # Someone may be on both lists; the paths have the full count.
+    all_lists = near.unionByName(_hub_suggestions(hubs_of, links, k)).groupBy("user", "suggested").agg(
+        F.max("common").alias("common"))
+    return _best_per_user(all_lists, k).select("user", F.col("rank").cast("int").alias("rank"), "suggested", "common")
+
+
 # --- word graphs ---------------------------------------------------------------
 
 def build_graph(records: DataFrame, src: str, dst: str, attrs: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -227,6 +313,7 @@ def reachable(edges: DataFrame, starts: DataFrame, max_rounds: int = 10_000, wor
     result = spark.read.schema(pair_schema + ", hops int").parquet(visited_path)
     return result.select("start", "id", F.col("hops").cast("int").alias("hops"))
 
+
 def connected_components(edges: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
     """``(id, component)`` for every vertex of ``edges``; the component is its smallest vertex.
 
