@@ -65,6 +65,12 @@ def utc_instant(text: str) -> Column:
     return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")
 
 
+def zulu_instant(text: str | Column) -> Column:
+    """An instant written as ``yyyy-MM-ddTHH:mm:ssZ``; NULL for any other text or an impossible time."""
+    t = _col(text)
+    return F.when(t.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), t.try_cast("timestamp"))
+
+
 def is_missing(text: str | Column, sentinels: tuple[str, ...] = ("", "?")) -> Column:
     """True when a value is NULL or, trimmed of spaces, one of ``sentinels``."""
     c = _col(text)

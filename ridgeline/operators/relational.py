@@ -261,3 +261,67 @@ def running_totals(df: DataFrame, order: list[Column], cols: Sequence[str], suff
     for c in cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"__o_{c}") + F.sum(c).over(local))
     return out.drop("__pid", *[f"__o_{c}" for c in cols])
+
+
+#: How running values go on: within a partition, and from what earlier partitions hold.
+RUNNING = {"sum": (F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0))),
+           "max": (F.max, F.greatest), "min": (F.min, F.least)}
+
+
+def running_values(df: DataFrame, by: Sequence[str], order: list[Column], values: dict[str, tuple[str, Column]],
+                   partitions: int | None = None) -> DataFrame:
+    """Add running sums, maxima or minima along a total order within each group, the current row included.
+
+    ``values`` maps a new column to ``(how, value)``.  A running maximum of
+    ``struct(time, value)`` carries the latest value forward.  Groups may be of
+    any size: rows are range-partitioned by group and order, so a large group
+    spreads over many tasks.  Each partition starts from the totals of the group
+    that reaches into it, which is one at most.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    tagged = materialize(df.repartitionByRange(n, *by, *order).withColumn("__pid", F.spark_partition_id()), "running")
+    totals = tagged.groupBy("__pid", *by).agg(*[RUNNING[how][0](v).alias(f"__{c}") for c, (how, v) in values.items()])
+    parts = Window.partitionBy(*by).orderBy("__pid")
+    before = parts.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(F.col("__pid").alias("__to"), *[F.col(c).alias(f"__by_{c}") for c in by], F.row_number().over(parts)
+                            .alias("__place"), *[RUNNING[how][0](f"__{c}").over(before).alias(f"__before_{c}")
+                                                 for c, (how, _) in values.items()]).where("__place > 1")
+    same = F.col("__pid") == F.col("__to")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"__by_{c}"))
+    local = Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most one row per partition is carried over.
+    return tagged.join(carried.hint("broadcast"), same, "left").select(*df.columns, *[
+        RUNNING[how][1](F.col(f"__before_{c}"), RUNNING[how][0](v).over(local)).alias(c) for c, (how, v) in values.items()])
+
+
+#: Parts into which a pass of ``exact_percentiles`` cuts a range of values.
+CUTS = 4096
+
+
+def exact_percentiles(df: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
+    """``key, percent, n, value``: the smallest value of a key that ``percent`` % of its ``n`` values don't exceed.
+
+    ``df`` is read several times, so callers should pass a stored table;
+    ``value`` is a long.  Nothing is sorted: each pass counts the values in equal
+    parts of the range in question and goes on with the part that holds the
+    wanted place, so a range of 2**38 takes four passes, however many rows there
+    are.  NULL values don't count.
+    """
+    rows = df.select(F.col(key).alias("k"), F.col(value).alias("v")).where("v IS NOT NULL")
+    place = F.ceil(F.col("n") * F.col("percent") / 100).cast("long")
+    goals = (rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+             .withColumn("percent", F.explode(F.array(*[F.lit(p) for p in percents]))).withColumn("place", place))
+    goals = materialize(goals.withColumnRenamed("k", "of"), "percentile-goals")
+    while not (open_goals := goals.where("low < high")).isEmpty():
+        width = F.expr(f"(high - low) div {CUTS} + 1")
+        parts = (rows.join(open_goals, F.col("k").eqNullSafe(F.col("of")) & F.col("v").between(F.col("low"), F.col("high")))
+                 .groupBy(*goals.columns, F.expr("(v - low) div ((high - low) div %d + 1)" % CUTS).alias("part"))
+                 .agg(F.count(F.lit(1)).alias("held")))
+        upto = F.sum("held").over(Window.partitionBy("of", "percent").orderBy("part"))
+        start = F.col("low") + F.col("part") * width
+        found = (parts.withColumn("upto", upto).where("upto >= place AND upto - held < place")
+                 .select("of", "n", start.alias("low"), F.least("high", start + width - 1).alias("high"), "percent",
+                         (F.col("place") - F.col("upto") + F.col("held")).alias("place")))
+        goals = materialize(goals.where("low = high").unionByName(found), "percentile-goals")
+    return goals.select(F.col("of").alias(key), "percent", "n", F.col("low").alias(value))

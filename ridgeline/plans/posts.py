@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import parse_body, string_member
-from ..operators import text
-from ..session import scratch_path
+from ..functions.parse import utc_date
+from ..operators import relational, text
+from ..session import materialize, scratch_path
 from ..sources import text as text_io
 from ..sources.tables import read_table
+from ..streaming.tags import written_posts
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +70,34 @@ def hashtag_count(spark: SparkSession, root: str, out: str | None = None) -> Dat
     inner = F.expr("substring(value, 2, length(value) - 2)")
     return raw.select(F.substring_index(inner, ",", 1).alias("tag"),
                       F.substring_index(inner, ",", -1).cast("bigint").alias("n"))
+
+
+WRITTEN_POSTS_SQL = r"""
+WITH j AS (SELECT seq, arrived_at, body FROM posts WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+w AS (SELECT seq, arrived_at, TRY_CAST(body->>'$.id' AS BIGINT) AS id,
+             CASE WHEN regexp_full_match(body->>'$.created_at', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                  THEN try_strptime(body->>'$.created_at', '%Y-%m-%dT%H:%M:%SZ') END AS created_at,
+             CASE WHEN json_type(body, '$.text') = 'VARCHAR' THEN body->>'$.text' END AS text
+      FROM j WHERE json_type(body, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(body, '$.created_at') = 'VARCHAR'),
+written AS (SELECT * FROM w WHERE id IS NOT NULL AND created_at IS NOT NULL)
+"""
+
+FEED_DELAY_SQL = WRITTEN_POSTS_SQL + r"""
+, d AS (SELECT CAST(created_at AS DATE) AS day, epoch_us(min(arrived_at)) - epoch_us(created_at) AS delay
+        FROM written GROUP BY id, created_at),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY delay) AS place, count(*) OVER (PARTITION BY day) AS n FROM d)
+SELECT day, any_value(n) AS posts, min(delay) FILTER (WHERE place * 100 >= n * 50) AS delay_p50,
+       min(delay) FILTER (WHERE place * 100 >= n * 95) AS delay_p95, min(delay) FILTER (WHERE place * 100 >= n * 99) AS delay_p99
+FROM r GROUP BY day
+"""
+
+
+def feed_delay(spark: SparkSession, root: str, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Per day of writing: posts, and percentiles of the microseconds until a post first arrived."""
+    written = written_posts(posts(spark, root))
+    delays = written.groupBy("id", "created_at").agg(
+        (F.min(F.unix_micros("arrived_at")) - F.unix_micros("created_at")).alias("delay"))
+    stored = materialize(delays.select(utc_date("created_at").alias("day"), "delay"), "feed-delays")
+    found = relational.exact_percentiles(stored, "day", "delay", percents)
+    return found.groupBy("day").agg(F.max("n").alias("posts"), *[
+        F.max(F.when(F.col("percent") == p, F.col("delay"))).alias(f"delay_p{p}") for p in percents])

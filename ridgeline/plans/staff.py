@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import relational
@@ -97,3 +97,29 @@ def import_staff_csv(spark: SparkSession, source: str, table: str | None = None)
     catalog.create_table(spark, table, STAFF_TYPES)
     catalog.insert_rows(relational.cast_columns(records, types).select(*types), table)
     return spark.table(table)
+
+
+EMPLOYEE_HISTORY_SQL = """
+WITH l AS (SELECT * FROM staff_entries QUALIFY row_number() OVER (
+             PARTITION BY department, lastname, years_with_company, loaded_at
+             ORDER BY employee_id DESC, salary DESC NULLS LAST, jobtitle DESC) = 1),
+c AS (SELECT *, row_number() OVER k = 1 OR employee_id <> lag(employee_id) OVER k OR jobtitle <> lag(jobtitle) OVER k
+             OR salary IS DISTINCT FROM lag(salary) OVER k AS changed
+      FROM l WINDOW k AS (PARTITION BY department, lastname, years_with_company ORDER BY loaded_at))
+SELECT department, lastname, years_with_company, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY department, lastname, years_with_company ORDER BY loaded_at) AS valid_to,
+       employee_id, jobtitle, salary
+FROM c WHERE changed
+"""
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each key's record, with the loads that began and ended it."""
+    held = ["employee_id", "jobtitle", "salary"]
+    entries = read_table(spark, root, "staff_entries").select(*KEY, *held, "loaded_at")
+    # NULL is the lowest value of a struct's field, as it should be for salaries.
+    loads = entries.groupBy(*KEY, "loaded_at").agg(F.max(F.struct("employee_id", "salary", "jobtitle")).alias("now"))
+    in_order = Window.partitionBy(*KEY).orderBy("loaded_at")
+    versions = loads.withColumn("before", F.lag("now").over(in_order)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return versions.select(*KEY, F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_order).alias("valid_to"),
+                           *[F.col(f"now.{c}").alias(c) for c in held])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import flexible_date
@@ -35,6 +35,12 @@ def _d(c: str):
     return F.col(c).cast("double")
 
 
+def daily_closes(df: DataFrame) -> DataFrame:
+    """``ticker, d, close``: the greatest finite close of each ticker's day, since nothing marks a corrected one."""
+    real = F.col("close").isNotNull() & ~F.isnan("close") & (F.abs("close") < float("inf"))
+    return dated(df).where(real).groupBy("ticker", "d").agg(F.max("close").alias("close"))
+
+
 # --- row filters -----------------------------------------------------------
 
 WIDE_RANGE_DAYS_SQL = """
@@ -290,6 +296,56 @@ WHERE (SELECT count(*) FROM stock_days t WHERE t.ticker = s.ticker AND t.trade_d
   AND volume IS NOT NULL AND adj_close IS NOT NULL
 """
 
+DAILY_CLOSES_SQL = """
+WITH q AS (SELECT ticker, close, CAST(coalesce(try_strptime(trade_date, '%Y-%m-%d'), try_strptime(trade_date, '%m/%d/%Y'))
+                                      AS DATE) AS d FROM stock_days),
+c AS (SELECT ticker, d, max(close) AS close FROM q WHERE d IS NOT NULL AND isfinite(close) GROUP BY ALL)
+"""
+
+TICKER_WORST_FALLS_SQL = DAILY_CLOSES_SQL + """
+, p AS (SELECT x.ticker, x.d AS peak_date, y.d AS low_date, x.close AS peak_close, y.close AS low_close,
+               (x.close::DOUBLE - y.close::DOUBLE) / x.close::DOUBLE AS fall
+        FROM c x JOIN c y ON x.ticker = y.ticker AND x.d <= y.d WHERE x.close > 0 AND y.close > 0)
+SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fall DESC, low_date, peak_close DESC, peak_date) = 1
+"""
+
+
+def ticker_worst_falls(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Each ticker's greatest relative loss between a day and a later one."""
+    closes = daily_closes(quotes(spark, root)).where("close > 0")
+    peak = F.struct("close", (-F.unix_date("d")).alias("day"))
+    seen = relational.running_values(closes, ["ticker"], [F.col("d")], {"peak": ("max", peak)}, partitions)
+    fall = (_d("peak.close") - _d("close")) / _d("peak.close")
+    worst = F.min(F.struct((-fall).alias("rise"), "d", (-F.col("peak.close")).alias("peak"), (-F.col("peak.day")).alias("day"), "close"))
+    return seen.groupBy("ticker").agg(worst.alias("w")).select(
+        "ticker", F.date_from_unix_date("w.day").alias("peak_date"), F.col("w.d").alias("low_date"),
+        (-F.col("w.peak")).alias("peak_close"), F.col("w.close").alias("low_close"), F.abs("w.rise").alias("fall"))
+
+
+PORTFOLIO_VALUE_SQL = DAILY_CLOSES_SQL + """
+, days AS (SELECT DISTINCT d FROM c), tickers AS (SELECT DISTINCT ticker FROM c),
+held AS (SELECT days.d, t.ticker, c.close, c.d AS quoted FROM days CROSS JOIN tickers t
+         ASOF JOIN c ON c.ticker = t.ticker AND c.d <= days.d)
+SELECT d AS trade_date, count(*) AS tickers, count(*) FILTER (WHERE quoted < d) AS carried, sum(close::DOUBLE) AS total_value
+FROM held GROUP BY d
+"""
+
+
+def portfolio_value(spark: SparkSession, root: str) -> DataFrame:
+    """Daily value of one share of every ticker, each at its latest close so far.
+
+    A close changes the value by its difference from the ticker's previous one,
+    so days are summed up on their own and no ticker is repeated for days without a quote.
+    """
+    before = F.lag(_d("close")).over(Window.partitionBy("ticker").orderBy("d"))
+    changes = daily_closes(quotes(spark, root)).select("d", (_d("close") - F.coalesce(before, F.lit(0.0))).alias("change"),
+                                                       before.isNull().cast("long").alias("new"))
+    days = changes.groupBy("d").agg(F.sum("change").alias("change"), F.sum("new").alias("new"), F.count(F.lit(1)).alias("quoted"))
+    total = relational.running_totals(days, [F.col("d")], ["change", "new"])
+    return total.select(F.col("d").alias("trade_date"), F.col("new_upto").alias("tickers"),
+                        (F.col("new_upto") - F.col("quoted")).alias("carried"), F.col("change_upto").alias("total_value"))
+
+
 # Column names are quoted: the JDBC writer quotes them too, and OPEN is reserved.
 STOCK_TABLE_DDL = """CREATE TABLE {table} (
   "ticker" VARCHAR(256) NOT NULL, "trade_date" VARCHAR(32) NOT NULL,
