@@ -178,6 +178,85 @@ def suggest_friends(edges: DataFrame, k: int = 10, block: int = BLOCK) -> DataFr
     return _best_per_user(all_lists, k).select("user", F.col("rank").cast("int").alias("rank"), "suggested", "common")
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``user, strength``: the greatest k such that the user is in a group where all have k friends within it.
+
+    ``edges`` are distinct pairs ``a < b``, best from a stored table.  Everyone
+    starts with their number of friends and then takes the greatest k for which
+    k friends still have k or more.  Nobody falls below their strength, and when
+    nobody falls any more, all have reached it.  Friends are counted by their
+    value before they meet, so a hub costs a row per distinct value.  The rounds
+    grow with the longest chain of friends that fall one after the other.
+    """
+    links = materialize(edges.select(F.col("a").alias("user"), F.col("b").alias("friend")).unionByName(
+        edges.select(F.col("b").alias("user"), F.col("a").alias("friend"))), "links")
+    now = materialize(links.groupBy("user").agg(F.count(F.lit(1)).alias("strength")), "strengths")
+    total, before = now.agg(F.sum("strength")).first()[0], None
+    from_above = Window.partitionBy("user").orderBy(F.desc("strength")).rowsBetween(Window.unboundedPreceding, 0)
+    while total != before:
+        values = links.join(now.withColumnRenamed("user", "friend"), "friend").groupBy("user", "strength").agg(
+            F.count(F.lit(1)).alias("n"))
+        now = materialize(values.withColumn("reached", F.least("strength", F.sum("n").over(from_above)))
+                          .groupBy("user").agg(F.max("reached").alias("strength")), "strengths")
+        total, before = now.agg(F.sum("strength")).first()[0], total
+    return now
+
+
+def _spread(values: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, value``: the smallest value that reaches each vertex along links ``src`` to ``dst``.
+
+    Only vertices whose value fell pass it on in the next round.
+    """
+    values = materialize(values.withColumn("fell", F.lit(True)), "spread")
+    while not (fell := values.where("fell")).isEmpty():
+        passed = (links.join(fell.select(F.col("id").alias("src"), "value"), "src").groupBy(F.col("dst").alias("id"))
+                  .agg(F.min("value").alias("passed")))
+        lower = F.coalesce(F.col("passed") < F.col("value"), F.lit(False))
+        values = materialize(values.join(passed, "id", "left").select(
+            "id", F.when(lower, F.col("passed")).otherwise(F.col("value")).alias("value"), lower.alias("fell")), "spread")
+    return values.drop("fell")
+
+
+def strongly_connected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, component, size``: each vertex's strongly connected component, named by its smallest vertex.
+
+    Each round first sets aside vertices that no link enters or none leaves,
+    which are alone.  Every other one then learns the first vertex, in an order
+    by hash, that reaches it.  Vertices that in turn reach their first one, over
+    others with the same, are its component.  What is left goes on without them
+    and without links between vertices that have different ones, as no loop uses
+    those.  The hashes cut long chains at random places, so rounds stay few; the
+    steps within a round grow with the longest path.
+    """
+    left = materialize(vertices.select("id").distinct(), "vertices")
+    links = materialize(edges.select("src", "dst").where("src <> dst").distinct(), "links")
+    done = []
+    while not left.isEmpty():
+        through = links.select(F.col("src").alias("id")).intersect(links.select(F.col("dst").alias("id")))
+        alone = materialize(left.join(through, "id", "left_anti").withColumn("component", F.col("id")), "alone")
+        place = F.struct(F.xxhash64("id").alias("hash"), "id")
+        reached = _spread(left.join(through, "id", "left_semi").withColumn("value", place), links)
+        colour = reached.select("id", F.col("value.id").alias("of"))
+        same = materialize(
+            links.join(colour.withColumnsRenamed({"id": "src"}), "src")
+            .join(colour.withColumnsRenamed({"id": "dst", "of": "of_dst"}), "dst").where("of = of_dst")
+            .select("src", "dst"), "links")
+        # Backwards from the first vertices: 0 stands for a vertex that reaches its own.
+        start = colour.select("id", F.when(F.col("id") == F.col("of"), 0).otherwise(1).alias("value"))
+        back = _spread(start, same.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where("value = 0")
+        loops = materialize(colour.join(back, "id", "left_semi").withColumnRenamed("of", "component"), "loops")
+        done += [alone, loops]
+        left = materialize(left.join(alone.unionByName(loops), "id", "left_anti"), "vertices")
+        links = materialize(same.join(left.withColumnRenamed("id", "src"), "src", "left_semi")
+                            .join(left.withColumnRenamed("id", "dst"), "dst", "left_semi"), "links")
+    found = vertices.select("id", F.col("id").alias("component")).limit(0)
+    for part in done:
+        found = found.unionByName(part)
+    # Stored, so that Spark can split the rows of a very large component.
+    sizes = materialize(found.groupBy("component").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("size")), "sizes")
+    return found.join(sizes, "component").select("id", F.col("name").alias("component"), "size")
+
+
 # --- word graphs ---------------------------------------------------------------
 
 def build_graph(records: DataFrame, src: str, dst: str, attrs: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:

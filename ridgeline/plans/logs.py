@@ -6,14 +6,17 @@ row per (file_name, line_no).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import is_prime
 from ..functions.parse import utc_instant
 from ..functions.tokens import whitespace_words
 from ..operators import relational, text
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources import text as text_io
 from ..sources.tables import read_table
 
@@ -195,3 +198,60 @@ def append_rows(spark: SparkSession, root: str, cutoff: str = "2026-03-08 00:00:
     before.write.mode("errorifexists").parquet(path)
     text_io.append_to(lines, path)
     return spark.read.parquet(path).select("file_name", "line_no", "landed_at", "line")
+
+
+# --- ranked search -----------------------------------------------------------
+
+SEARCHES = ("the café", "all or nothing", "déjà vu 🔥")
+
+LOG_SEARCH_SQL = r"""
+WITH q AS (SELECT unnest(['the café', 'all or nothing', 'déjà vu 🔥']) AS query),
+terms AS (SELECT DISTINCT query, unnest(string_split(query, ' ')) AS word FROM q),
+l AS (SELECT file_name, line_no, regexp_extract_all(lower(any_value(line)), '[^ \t\n\r\f]+') AS words
+      FROM log_lines GROUP BY file_name, line_no),
+totals AS (SELECT count(*) AS n, avg(len(words)) AS m FROM l),
+f AS (SELECT file_name, line_no, len(words) AS w, word, count(*) AS f
+      FROM (SELECT *, unnest(words) AS word FROM l) WHERE word IN (SELECT word FROM terms) GROUP BY ALL),
+d AS (SELECT word, count(*) AS d FROM f GROUP BY word),
+s AS (SELECT query, file_name, line_no, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * w / m)), 6) AS score
+      FROM terms JOIN f USING (word) JOIN d USING (word), totals GROUP BY ALL)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, file_name, line_no) AS INTEGER) AS rank,
+       file_name, line_no, score FROM s QUALIFY rank <= 10
+"""
+
+
+def log_search(spark: SparkSession, root: str, queries: tuple[str, ...] = SEARCHES, k: int = 10) -> DataFrame:
+    """For each query, the ``k`` lines that match its words best (BM25 with k1 = 1.2 and b = 0.75).
+
+    A line is read once and leaves the scan as its length and a count per query
+    word; the words' weights are a one-row aggregate of those.
+    """
+    searched = {q: list(dict.fromkeys(re.findall(r"[^ \t\n\r\f]+", q.lower()))) for q in dict.fromkeys(queries)}
+    terms = sorted({word for words in searched.values() for word in words})
+    if not terms:
+        return spark.createDataFrame([], "query string, rank int, file_name string, line_no int, score double")
+    split = read_table(spark, root, "log_lines").select(
+        *SOURCE_LINE_KEY, whitespace_words(F.lower("line")).alias("words"))
+
+    def occurrences(term: str) -> Column:
+        return F.size(F.filter("words", lambda word: word == term))
+
+    held = [occurrences(term).alias(f"f{i}") for i, term in enumerate(terms)]
+    lines = materialize(split.select(*SOURCE_LINE_KEY, F.size("words").alias("w"), *held).dropDuplicates(SOURCE_LINE_KEY),
+                        "searched-lines")
+    totals = lines.agg(F.count(F.lit(1)).alias("n"), F.avg("w").alias("m"),
+                       *[F.count_if(F.col(f"f{i}") > 0).alias(f"d{i}") for i in range(len(terms))]).first()
+    places = {term: i for i, term in enumerate(terms)}
+    scores = []
+    for query, words in searched.items():
+        score = F.lit(0.0)
+        for i in map(places.get, words):
+            f, weight = F.col(f"f{i}"), math.log(1 + (totals.n - totals[f"d{i}"] + 0.5) / (totals[f"d{i}"] + 0.5))
+            score += F.lit(weight * 2.2) * f / (f + 0.3 + 0.9 * F.col("w") / F.lit(totals.m or 1.0))
+        scores.append(F.struct(F.lit(query).alias("query"), F.round(score, 6).alias("score"),
+                               F.greatest(F.lit(0), *[F.col(f"f{places[w]}") for w in words]).alias("found")))
+    matches = lines.select(*SOURCE_LINE_KEY, F.explode(F.array(*scores)).alias("s")).where("s.found > 0").select(
+        "s.query", *SOURCE_LINE_KEY, "s.score")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), *SOURCE_LINE_KEY)
+    return (matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query", F.col("rank").cast("int").alias("rank"), *SOURCE_LINE_KEY, "score"))

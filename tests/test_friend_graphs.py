@@ -55,3 +55,31 @@ def test_suggestions_match_duckdb(spark, scale):
 
 def test_no_friends(spark):
     assert graph.suggest_friends(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def plain_strengths(known: dict[int, set[int]]) -> dict[int, int]:
+    """Take away the user with the fewest friends left, again and again."""
+    left, out, k = {user: set(own) for user, own in known.items()}, {}, 0
+    while left:
+        user = min(left, key=lambda u: len(left[u]))
+        k = max(k, len(left[user]))
+        out[user] = k
+        for friend in left.pop(user):
+            left[friend].discard(user)
+    return out
+
+
+@pytest.mark.parametrize("seed,hubs", [(1, 8), (2, 0), (3, 3)])
+def test_strengths_equal_a_plain_peel(spark, seed, hubs):
+    edges = random_graph(seed, hubs=hubs)
+    got = graph.core_numbers(spark.createDataFrame(list(edges), "a long, b long")).collect()
+    assert dict(map(tuple, got)) == plain_strengths(friends_of(edges))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_circles_of_all_users(spark, scale):
+    root = os.path.join(data_dir(), scale)
+    pairs = {tuple(r) for r in friends.canonical_friend_pairs(spark, root).collect()}
+    strengths = plain_strengths(friends_of(pairs))
+    users = {u for r in friends.parse_adjacency(spark, root).collect() for u in (r.id, *r.neighbors)}
+    assert dict(map(tuple, friends.friend_circles(spark, root).collect())) == {u: strengths.get(u, 0) for u in users}
