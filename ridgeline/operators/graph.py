@@ -78,8 +78,7 @@ def mutual_neighbors(edges: DataFrame) -> DataFrame:
     o2 = oriented.select(F.col("lo").alias("c"), F.col("hi").alias("y"))
     wedges = o1.join(o2, "c").where(F.col("x") < F.col("y"))
     closing = edges.select(F.col("a").alias("x"), F.col("b").alias("y"))
-    closing_rev = edges.select(F.col("b").alias("x"), F.col("a").alias("y"))
-    tri = wedges.join(closing.unionByName(closing_rev), ["x", "y"], "left_semi")
+    tri = wedges.join(closing, ["x", "y"], "left_semi")
     credits = tri.select(
         F.explode(F.array(
             F.struct(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.col("c").alias("m")),
@@ -162,6 +161,9 @@ def suggest_friends(edges: DataFrame, k: int = 10, block: int = BLOCK) -> DataFr
     one = middle.select("friend", "user", "hubs", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     other = middle.select("friend", F.col("user").alias("user2"), F.col("hubs").alias("hubs2"),
                           F.pmod(F.xxhash64("user"), "blocks").cast("int").alias("block"))
+    # A few rows make many pairs, so their partitions must not be merged by size.
+    n = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), edges.sparkSession.sparkContext.defaultParallelism)
+    one, other = (side.repartition(n, "friend", "block") for side in (one, other))
     paths = one.join(other, ["friend", "block"]).where("user < user2").select(
         "user", "user2", "hubs", "hubs2", F.lit(1).alias("paths"), F.lit(False).alias("friends"))
     known = edges.select(F.col("a").alias("user"), F.col("b").alias("user2"), F.lit(0).alias("hubs"),
@@ -299,6 +301,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 1, reset:
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
             ensure_checkpoint_dir(ranks.sparkSession)
             ranks = ranks.checkpoint()
+    # Read twice: for the total and as the result.
+    ranks = materialize(ranks, "ranks")
     totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
     if not totals or not totals["n"]:
         return ranks

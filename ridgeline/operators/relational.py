@@ -172,7 +172,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos", partit
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
     place = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return (tagged.join(offsets.hint("broadcast"), "__pid").withColumn(name, (F.col("__off") + place).cast("int"))
+    return (tagged.join(offsets.hint("broadcast"), "__pid").withColumn(name, F.col("__off") + place)
             .drop("__pid", "__id", "__off"))
 
 

@@ -35,14 +35,17 @@ def word_count(df: DataFrame, text: str = "line") -> DataFrame:
     return count_tokens(explode_tokens(df, whitespace_words(text)))
 
 
+def prefix_words(text: str, prefix: str) -> Column:
+    """Array of a text's words that start with ``prefix``, ASCII letters in any mix of cases."""
+    return F.filter(whitespace_words(text), lambda word: word.rlike(rf"(?i)^\Q{prefix}\E"))
+
+
 def prefix_word_count(df: DataFrame, text: str = "line", prefix: str = "a") -> DataFrame:
     """Word counts restricted to words starting with ``prefix`` in either case.
 
     The filter runs before the shuffle, so only qualifying words are exchanged.
-    ASCII letters match in any mix of cases.
     """
-    words = explode_tokens(df, whitespace_words(text))
-    return count_tokens(words.where(F.col("word").rlike(rf"(?i)^\Q{prefix}\E")))
+    return count_tokens(explode_tokens(df, prefix_words(text, prefix)))
 
 
 def hashtag_tokens(df: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -285,15 +285,16 @@ def census_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     return ml.coefficient_rows(spark, FEATURES, model.coefficients, model.intercept)
 
 
+MAX_EDUCATION = 16
 MULTINOMIAL_FEATURES = ["age", "capital_gain", "capital_loss", "hours_per_week"]
 
 
 def census_multinomial_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Softmax regression of education level (education_num - 1) on four features."""
+    """Softmax regression of education level (education_num - 1) on four features; other levels are left out."""
     df = people(spark, root)
     typed = df.select(*[strict_int(c).cast("double").alias(c) for c in MULTINOMIAL_FEATURES],
                       (strict_int("education_num") - 1).alias("class"))
-    typed = typed.dropna().where(F.col("class") >= 0)
+    typed = typed.dropna().where(F.col("class").between(0, MAX_EDUCATION - 1))
     rows = ml.assemble(typed, MULTINOMIAL_FEATURES).withColumn("label", F.col("class").cast("double"))
     model = ml.logistic_regression(rows, "label", family="multinomial")
     coef = ml.coefficient_matrix_rows(spark, MULTINOMIAL_FEATURES, model.coefficientMatrix,
@@ -309,7 +310,7 @@ def describe_census(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_census_csv(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Infer the column types of a CSV extract, store its records with them and report on each column."""
-    records = delimited.read_csv(spark, source)
+    records = delimited.read_csv(spark, source, multi_line=True)
     profile = materialize(relational.profile_text_columns(records), "census-profile")
     # One row per column of the extract.
     types = {row.column_name: row.data_type for row in profile.collect()}

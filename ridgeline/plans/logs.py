@@ -100,7 +100,10 @@ def prefix_word_count(spark: SparkSession, root: str, prefix: str = "a", out: st
     Writes ``word<TAB>count`` lines to ``out`` (a fresh folder under the
     checkpoint root when not given) and returns the counts read back.
     """
-    counts = text.prefix_word_count(source_lines(spark, root), "line", prefix)
+    # Repeated lines are told apart by their keys, so only matching words move.
+    found = read_table(spark, root, "log_lines").select(*SOURCE_LINE_KEY, text.prefix_words("line", prefix).alias("words"))
+    once = found.where(F.size("words") > 0).dropDuplicates(SOURCE_LINE_KEY)
+    counts = text.count_tokens(text.explode_tokens(once, F.col("words")))
     out = out or scratch_path(spark, "prefix-word-count")
     text_io.write_text(counts, text_io.format_tab("word", "n"), out)
     return read_tab_counts(spark, out, "word")

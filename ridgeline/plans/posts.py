@@ -11,26 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import parse_body, string_member
+from ..functions.json import string_member, with_document
 from ..functions.parse import utc_date
 from ..operators import relational, text
 from ..session import materialize, scratch_path
 from ..sources import text as text_io
 from ..sources.tables import read_table
-from ..streaming.tags import written_posts
+from ..streaming.tags import decode, written_posts
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "posts")
 
 
-def decoded(df: DataFrame) -> DataFrame:
-    """Add ``text`` and ``lang`` (string members of the JSON body, else NULL)."""
-    doc = parse_body("body")
-    return df.select("seq", "arrived_at", string_member(doc, "text").alias("text"),
-                     string_member(doc, "lang").alias("lang"))
-
-
 DECODED_POSTS_SQL = """
 WITH d AS (
   SELECT seq, arrived_at,
@@ -44,8 +37,8 @@ JSON_FIELD_SQL = DECODED_POSTS_SQL + "SELECT seq, lang FROM d WHERE lang IS NOT
 
 def json_field(spark: SparkSession, root: str, field: str = "lang") -> DataFrame:
     """``seq`` and the string member ``field`` of each well-formed record that has it."""
-    value = string_member(parse_body("body"), field)
-    return posts(spark, root).select("seq", value.alias(field)).where(F.col(field).isNotNull())
+    value = string_member(F.col("doc"), field)
+    return with_document(posts(spark, root)).select("seq", value.alias(field)).where(F.col(field).isNotNull())
 
 
 HASHTAG_COUNT_SQL = DECODED_POSTS_SQL + r"""
@@ -58,7 +51,7 @@ GROUP BY tag
 
 def hashtag_counts(df: DataFrame) -> DataFrame:
     """Whole-token lowercase hashtags counted over decoded texts."""
-    return text.hashtag_count(decoded(df).where(F.col("text").isNotNull()), F.col("text"))
+    return text.hashtag_count(decode(df).where(F.col("text").isNotNull()), F.col("text"))
 
 
 def hashtag_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

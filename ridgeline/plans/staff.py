@@ -75,7 +75,7 @@ def department_slice(spark: SparkSession, root: str, department: str = "Engineer
     rows = keyed.where(F.col("department") == department)
     order = [F.col("lastname").desc(), F.col("years_with_company").desc()]
     numbered = relational.with_positions(rows, order)
-    return numbered.select("pos", "employee_id", "lastname", "years_with_company")
+    return numbered.select(F.col("pos").cast("int").alias("pos"), "employee_id", "lastname", "years_with_company")
 
 
 DEPARTMENT_TITLES_SQL = "SELECT DISTINCT department, jobtitle FROM staff_entries"

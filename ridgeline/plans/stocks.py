@@ -346,6 +346,9 @@ def portfolio_value(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("new_upto") - F.col("quoted")).alias("carried"), F.col("change_upto").alias("total_value"))
 
 
+#: About how many tasks read a database table back.
+READ_TASKS = 16
+
 # Column names are quoted: the JDBC writer quotes them too, and OPEN is reserved.
 STOCK_TABLE_DDL = """CREATE TABLE {table} (
   "ticker" VARCHAR(256) NOT NULL, "trade_date" VARCHAR(32) NOT NULL,
@@ -359,7 +362,8 @@ def export_quotes(spark: SparkSession, quotes_df: DataFrame, url: str, table: st
                   database: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage quotes in a warehouse table, report violations, export valid rows.
 
-    Returns (violations, rows read back from the database table).  The database
+    Returns (violations, rows read back from the database table).  The violations
+    are stored next to the warehouse table, as ``<name>_violations``.  The database
     table is created with the primary key and NOT NULL rules, so an invalid row
     could not enter it; only rows passing both checks are appended.
     """
@@ -368,12 +372,16 @@ def export_quotes(spark: SparkSession, quotes_df: DataFrame, url: str, table: st
     staged_name = f"`{database}`.`{warehouse_table}`"
     catalog.load_table(quotes_df, staged_name, mode="errorifexists")
     staged = spark.table(staged_name)
-    violations = relational.key_violations(staged, KEY, PRICE_COLUMNS)
+    report_name = f"`{database}`.`{warehouse_table}_violations`"
+    catalog.load_table(relational.key_violations(staged, KEY, PRICE_COLUMNS), report_name, mode="errorifexists")
     valid = relational.valid_by_key(staged, KEY, PRICE_COLUMNS)
     jdbc.execute_ddl(spark, url, STOCK_TABLE_DDL.format(table=table), properties)
     jdbc.jdbc_export(valid, url, table, properties)
-    back = spark.read.jdbc(url, table, properties=dict(properties or {}))
-    return violations, jdbc.cast_like(back, quotes_df.schema)
+    # One row per year; the text before the day also cuts dates written otherwise.
+    years = [r.year for r in staged.select(F.left("trade_date", F.lit(4)).alias("year")).distinct().orderBy("year").collect()]
+    cuts = years[1::max(1, len(years) // READ_TASKS)]
+    back = jdbc.jdbc_import_text_ranges(spark, url, table, "trade_date", cuts, properties)
+    return spark.table(report_name), jdbc.cast_like(back, quotes_df.schema)
 
 
 DERBY_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
