@@ -51,6 +51,8 @@ def equal_texts(df: DataFrame, doc_id: str = "doc_id", text: str = "text", parts
     groups = (rows.where(F.col("place") == 1).groupBy("digest")
               .agg(F.min(F.struct(-F.col("n_chars"), F.col("doc_id"))).alias("best"),
                    F.sum("copies").alias("group_size")))
+    # Stored, so that Spark sees its size and can split the rows of a text with very many copies.
+    groups = materialize(groups, "text-groups")
     return (rows.join(groups, "digest")
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
                     F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"),

@@ -9,8 +9,10 @@ overlaps from matrix products.  A pair with similarity 0.85 shares a table
 with probability 0.99998.
 
 Documents with equal sets are compared once, through the smallest id.  A large
-cluster is cut into blocks that are compared two at a time, each in its own
-task, and a task returns only enough links to hold its documents together.
+cluster is cut into blocks.  All its documents are first compared with the one
+of the smallest id, and most copies settle there.  Only those that do not are
+compared with all others, block by block, each pair of blocks in its own task.  A
+task returns only enough links to hold its documents together.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ SHINGLE_WORDS = 5
 SIDE = 12
 DEPTH = 3
 BLOCK_ROWS = 1000
+#: Distinct shingles that a block holds on average at most.
+BLOCK_SHINGLES = 4_000_000
+#: Size limit of the bitmap that tells which texts to send: 64 MB.
+MAX_BITS = 1 << 29
 _random = np.random.Generator(np.random.PCG64(9))
 _FLIPS = _random.integers(0, 1 << 63, (2 * SIDE, DEPTH), np.uint64)
 _FACTORS = _random.integers(0, 1 << 63, (2 * SIDE, DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,8 +103,11 @@ def table_clusters(sets: DataFrame) -> DataFrame:
                                                                   F.col("component").alias("cluster"))
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one it is linked with through any chain, itself included."""
+def linked_groups(sets: list[np.ndarray], compared: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one it is linked with through any chain, itself included.
+
+    Links count between the ``compared`` sets and any other one.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -106,14 +115,16 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float64)
+    overlap = np.zeros((int(compared.sum()), len(sets)), np.float64)
     width = 4096
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         here = slice(*np.searchsorted(column, [start, start + width]))
         held = np.zeros((len(sets), width), np.float32)
         held[owner[here], column[here] - start] = 1
-        overlap += held @ held.T
-    linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
+        overlap += held[compared] @ held.T
+    linked = np.zeros((len(sets), len(sets)), bool)
+    linked[compared] = 100 * overlap >= percent * (sizes[compared, None] + sizes[None, :] - overlap)
+    linked |= linked.T
     group = np.full(len(sets), -1)
     for i in range(len(sets)):
         if group[i] < 0:
@@ -125,29 +136,76 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(src, dst)`` links that join all documents of a cluster whose full sets are alike."""
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    one, other = F.least("own", "other"), F.greatest("own", "other")
-    bins = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (docs.join(clusters.join(sizes, "cluster"), "doc_id").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("task", F.xxhash64("cluster", one, other))
-             .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod("task", F.lit(bins))).otherwise(F.col("task")))
-             .select("doc_id", "text", "task", "bin"))
+def possibly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few others.
 
+    Only a bitmap of hashed ids is sent to the documents.  Its size is bounded; a
+    full one lets more rows through but never loses any.
+    """
+    bits = min(MAX_BITS, 1 << max(15, (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    bitmaps = (ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")))
+    octet = "conv(hex(substring(bitmap, cast(bit div 8 AS int) + 1, 1)), 16, 10)"
+    return (docs.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+            .join(bitmaps.hint("broadcast"), "bucket")
+            .where(f"shiftright(cast({octet} AS int), cast(bit % 8 AS int)) & 1 = 1").select(*docs.columns))
+
+
+def compare(dealt: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)`` links within each ``task`` of ``doc_id, text, compared``; a ``bin`` holds whole tasks."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, group in rows.groupby("task", sort=False):
+            group = group.sort_values("doc_id")
             ids = group["doc_id"].to_numpy()
-            first = linked_groups(list(shingle_sets(pa.array(group["text"], pa.string()))), percent)
-            found.append(pd.DataFrame({"src": ids, "dst": ids[first]})[first != np.arange(len(ids))])
+            sets = list(shingle_sets(pa.array(group["text"], pa.string())))
+            first = linked_groups(sets, group["compared"].to_numpy(bool), percent)
+            found.append(pd.DataFrame({"src": ids, "dst": ids[first]})[ids[first] != ids])
         return pd.concat(found)
 
     return dealt.groupBy("bin").applyInPandas(run, "src long, dst long")
 
 
+def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(src, dst)`` links that join all documents of a cluster whose full sets are alike.
+
+    ``clusters`` has ``doc_id, cluster, n_shingles``; a cluster is named by its smallest id.
+    """
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / block_rows), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = materialize(clusters.groupBy("cluster").agg(blocks.alias("blocks")), "cluster-sizes")
+    placed = materialize(clusters.select("doc_id", "cluster").join(sizes, "cluster").withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "cluster-blocks")
+    bins = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # The smallest id goes to every block; in clusters of one block all are compared.
+    is_first = F.col("doc_id") == F.col("cluster")
+    first_deal = placed.withColumn("block", F.explode(F.when(
+        is_first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))))
+    task = F.xxhash64("cluster", "block")
+    first_deal = first_deal.select("doc_id", task.alias("task"), (is_first | (F.col("blocks") == 1)).alias("compared"),
+                                   F.when(F.col("blocks") == 1, F.pmod(task, F.lit(bins))).otherwise(task).alias("bin"))
+    links = materialize(compare(possibly_in(docs, placed).join(first_deal, "doc_id"), percent), "near-links")
+
+    large = placed.where("blocks > 1")
+    settled = links.select(F.col("src").alias("doc_id"), F.col("dst").alias("cluster"))
+    unsettled = materialize(large.where(~is_first).join(settled, ["doc_id", "cluster"], "left_anti"), "unsettled")
+    if unsettled.isEmpty():
+        return links
+    parts = materialize(unsettled.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("parts")),
+                        "unsettled-parts")
+    spread = F.xxhash64("doc_id", F.lit(1))
+    searching = (unsettled.join(parts, "cluster").withColumn("part", F.pmod(spread, F.col("parts")).cast("int"))
+                 .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("compared", F.lit(True)))
+    others = (large.join(parts, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("compared", F.lit(False)))
+    task = F.xxhash64("cluster", "own", "part")
+    second_deal = searching.unionByName(others).select("doc_id", task.alias("task"), "compared", task.alias("bin"))
+    in_question = large.join(parts, "cluster", "left_semi")
+    more = compare(possibly_in(docs, in_question).join(second_deal, "doc_id"), percent)
+    return links.unionByName(materialize(more, "near-links"))
+
+
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
@@ -161,10 +219,10 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     signed = materialize(signatures(docs), "shingle-signatures")
     sets = materialize(signed.where("n_shingles > 0").groupBy("digest")
-                       .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "shingle-sets")
-    clusters = materialize(table_clusters(sets), "near-clusters")
-    links = materialize(confirmed_links(docs, clusters, percent), "near-links")
-    components = connected_components(links).withColumnRenamed("id", "first_id")
+                       .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                            F.first("keys").alias("keys")), "shingle-sets")
+    clusters = materialize(table_clusters(sets).join(sets.select("doc_id", "n_shingles"), "doc_id"), "near-clusters")
+    components = connected_components(confirmed_links(docs, clusters, percent)).withColumnRenamed("id", "first_id")
     named = sets.select("digest", F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
     found = F.coalesce("component", "first_id", "doc_id")
     return (signed.join(named, "digest", "left")

@@ -74,6 +74,32 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block_rows):
     assert max(sizes.values()) > 5
 
 
+def test_a_large_group_is_not_compared_in_all_pairs(spark, monkeypatch):
+    """Copies of one made-up text: each is sent once, the smallest id to every block."""
+    monkeypatch.setattr(near_dedup.confirmed_links, "__defaults__", (20,))
+    sent = []
+    compare = near_dedup.compare
+
+    def counted(dealt, percent):
+        sent.append(dealt.count())
+        return compare(dealt, percent)
+
+    monkeypatch.setattr(near_dedup, "compare", counted)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[:i] + ["edited"] + words[i + 1:]) for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(df).collect()} == {0}
+    assert sent == [200 + 9]
+
+
+def test_rows_that_a_bitmap_lets_through(spark):
+    docs, ids = spark.range(200_000).withColumnRenamed("id", "doc_id"), spark.range(0, 200_000, 97).toDF("doc_id")
+    found = near_dedup.possibly_in(docs, ids)
+    assert found.join(ids, "doc_id", "left_semi").count() == ids.count()
+    assert found.count() < 0.1 * 200_000
+    assert near_dedup.possibly_in(docs, ids.limit(0)).count() == 0
+
+
 def test_near_copies_of_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(df).count() == 0
