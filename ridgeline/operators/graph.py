@@ -408,7 +408,8 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     Edges with a NULL end are left out; an edge from a vertex to itself keeps that vertex.
     """
     def hang(rows: DataFrame) -> DataFrame:
-        nearest = rows.groupBy("u").agg(F.min("v").alias("m"))
+        # Stored, so that Spark sees its size and can split the rows of a vertex with very many neighbours.
+        nearest = materialize(rows.groupBy("u").agg(F.min("v").alias("m")), "nearest")
         return rows.join(nearest.withColumn("m", F.least("u", "m")), "u")
 
     pairs = materialize(edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna().distinct(), "edges")
