@@ -60,7 +60,7 @@ def test_trending_matches_brute_force(spark, scale):
     assert Counter(got) == Counter(want)
 
 
-def test_trending_same_for_any_chunk_length(spark):
+def test_trending_same_for_any_chunk_length(spark, monkeypatch):
     from pyspark.sql import functions as F
     from ridgeline.sources.tables import read_table
     from ridgeline.streaming import tags
@@ -70,6 +70,22 @@ def test_trending_same_for_any_chunk_length(spark):
     base = set(spark_rows(tags.interval_top_tags(kept, chunk_seconds=86_400)))
     assert base == set(spark_rows(tags.interval_top_tags(kept, chunk_seconds=60)))
     assert base == set(spark_rows(tags.interval_top_tags(kept)))
+    monkeypatch.setattr(tags, "MAX_CHUNKS", 9)
+    assert base == set(spark_rows(tags.interval_top_tags(kept, chunk_seconds=3600)))
+
+
+def test_trending_with_a_dominant_tag_and_a_burst(spark, tmp_dir):
+    """Made-up posts: one tag in all of them, another in a burst of many posts within a few intervals."""
+    import json
+    from datetime import datetime, timedelta, timezone
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = [(i, start + timedelta(seconds=i % 900 if i % 3 else 300 + i % 5),
+             json.dumps({"lang": "en", "text": f"#all #t{i % 40}" + (" #burst #burst" if i % 3 == 0 else "")})) for i in range(3000)]
+    spark.createDataFrame(rows, "seq long, arrived_at timestamp, body string").coalesce(1).write.parquet(f"{tmp_dir}/p")
+    os.makedirs(f"{tmp_dir}/feed")
+    os.rename(next(f"{tmp_dir}/p/{n}" for n in os.listdir(f"{tmp_dir}/p") if n.endswith("parquet")), f"{tmp_dir}/feed/posts.parquet")
+    assert assert_same(streams.trending_hashtags(spark, f"{tmp_dir}/feed"), duck_connect(f"{tmp_dir}/feed"),
+                       streams.TRENDING_HASHTAGS_SQL) > 2000
 
 
 def test_trending_state_carries_over_micro_batches(spark, tmp_dir):
