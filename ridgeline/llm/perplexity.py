@@ -1,12 +1,12 @@
 """Score texts with an interpolated modified Kneser-Ney bigram model.
 
-Spark counts words and word pairs; every bucket of them becomes one sorted
-array of hashes with an array of counts beside it, stored in a folder that all
+Spark counts words and word pairs; every bucket of them becomes one file with a
+sorted array of hashes and an array of counts, stored in a folder that all
 machines can open.  Scoring tasks map these files into memory, so the machines
 share one copy and read only the pages they need.
 
-Tokens are words, A-Z as a-z, and an end after each text.  Pairs are keyed by
-32 bits of each word's hash; single words, which the base score rests on, by 64.
+Tokens are words, A-Z as a-z, and an end after each text.  Words are told apart
+by 64-bit hashes, pairs by 64-bit hashes of both words' hashes.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ from .hashing import mix, text_slices, word_hashes
 from .samples import fold
 from .words import whole_text
 
+#: Buckets follow the amount of text, so that each fits a task however much there is.
 MIN_BUCKETS = 64
+BUCKET_BYTES = 32 << 20
 #: Tokens counted in a task before their sums are passed on.
 BATCH_TOKENS = 2_000_000
 SLICE_BYTES = 2 << 20
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-HIGH = np.uint64(32)
 WORDS, PAIRS, SIDES = "words", "pairs", "sides"
 #: What is kept of a word in pairs: tokens that follow it, distinct followers seen once, twice, more; distinct words before it.
 SIDE_COLUMNS = 5
@@ -50,15 +51,15 @@ def token_stream(texts: pa.StringArray) -> Iterator[tuple[int, int, np.ndarray,
 
 
 def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (before >> HIGH) << HIGH | tokens >> HIGH
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order and the sums of their rows of ``counts``."""
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sums of their rows of ``counts`` and a place of each key."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
-    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts[order], starts), order[starts]
 
 
 def by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
@@ -68,33 +69,43 @@ def by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
 
 
-def _dealt(kind: str, keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
-    """Rows ``(kind, bucket, keys, counts)`` of sorted keys, one for each bucket that has any."""
-    return [(kind, b, keys[at].tobytes(), counts[at].astype(np.uint32).tobytes())
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
+def _dealt(kind: str, keys: np.ndarray, words: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
+    """Rows ``(kind, bucket, words, counts)``, one for each bucket that has any keys.
+
+    ``words`` has a row for each word of a key: one, or two for pairs.
+    """
+    return [(kind, b, words[:, at].tobytes(), _narrow(counts[at]).tobytes())
             for b, at in enumerate(by_bucket(keys, buckets)) if len(at)]
 
 
-_DEALT = "kind string, bucket int, keys binary, counts binary"
+_DEALT = "kind string, bucket int, words binary, counts binary"
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts of words and pairs, summed over about ``BATCH_TOKENS`` tokens."""
     def flush() -> pa.RecordBatch:
-        rows = []
-        for kind, parts in held.items():
-            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-            rows += _dealt(kind, keys, counts, buckets)
-            parts.clear()
-        return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["kind", "bucket", "keys", "counts"]),
-                                          pa.schema([("kind", pa.string()), ("bucket", pa.int32()),
-                                                     ("keys", pa.binary()), ("counts", pa.binary())]), False)
-
-    held: dict[str, list] = {WORDS: [], PAIRS: []}
+        tokens, before = map(np.concatenate, zip(*held))
+        held.clear()
+        words, times = np.unique(tokens, return_counts=True)
+        keys, at, pair_times = np.unique(pair_keys(before, tokens), return_index=True, return_counts=True)
+        # Pairs with the same first word side by side take little room once compressed.
+        order = np.argsort(before[at], kind="stable")
+        pairs = np.stack([before[at], tokens[at]])[:, order]
+        rows = _dealt(WORDS, words, words[None], times, buckets)
+        rows += _dealt(PAIRS, keys[order], pairs, pair_times[order], buckets)
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+            zip(*rows), [pa.string(), pa.int32(), pa.binary(), pa.binary()])], ["kind", "bucket", "words", "counts"])
+
+    held: list[tuple] = []
     size = 0
     for batch in batches:
         for _, _, tokens, before, _ in token_stream(batch["text"]):
-            held[WORDS].append(tokens)
-            held[PAIRS].append(pair_keys(before, tokens))
+            held.append((tokens, before))
             size += len(tokens)
             if size >= BATCH_TOKENS:
                 yield flush()
@@ -103,20 +114,39 @@ def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         yield flush()
 
 
-def _merge(group: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
-    counts = np.concatenate([np.frombuffer(c, np.uint32).reshape(-1, width) for c in group["counts"]])
-    return summed(keys, counts.astype(np.int64))
+def _merge(group: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a bucket in order, their words (a row for each word of a key) and their counts."""
+    words, counts = [], []
+    for named, times in zip(group["words"], group["counts"]):
+        words.append(np.frombuffer(named, np.uint64).reshape(2 if kind == PAIRS else 1, -1))
+        n = words[-1].shape[1] * (SIDE_COLUMNS if kind == SIDES else 1)
+        counts.append(np.frombuffer(times, f"u{len(times) // n}").astype(np.int64).reshape(words[-1].shape[1], -1))
+    all_words = np.concatenate(words, axis=1)
+    keys, sums, at = summed(pair_keys(*all_words) if kind == PAIRS else all_words[0], np.concatenate(counts))
+    return keys, all_words[:, at], sums
+
+
+def _path(folder: str, kind: str, bucket: int) -> str:
+    return os.path.join(folder, f"{kind}-{bucket}")
+
+
+def _store(path: str, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Write a bucket: its number of keys, the bytes of a count, keys, counts.  A repeated attempt replaces the file."""
+    counts = _narrow(counts)
+    part = f"{path}.{uuid4().hex}"
+    with open(part, "wb") as file:
+        for values in (np.array([len(keys), counts.itemsize]), keys, counts):
+            file.write(np.ascontiguousarray(values).data)
+    os.replace(part, path)
 
 
-def _store(folder: str, kind: str, bucket: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Write one bucket's arrays; a repeated attempt puts the same files in place again."""
-    for name, values in (("keys", keys), ("counts", counts.astype(np.uint32))):
-        target = os.path.join(folder, f"{kind}-{bucket}-{name}.npy")
-        part = f"{target}.{uuid4().hex}"
-        with open(part, "wb") as file:
-            np.save(file, values)
-        os.replace(part, target)
+def _mapped(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a bucket, read from the file as they are looked at."""
+    if not os.path.exists(path):
+        return np.empty(0, np.uint64), np.empty((0, 1), np.int64)
+    data = np.memmap(path, np.uint8, "r").view(np.ndarray)
+    n, width = data[:16].view(np.int64).tolist()
+    return data[16:16 + 8 * n].view(np.uint64), data[16 + 8 * n:].view(f"u{width}").reshape(n, -1)
 
 
 def _times_seen(counts: np.ndarray) -> list[int]:
@@ -152,12 +182,12 @@ class Model:
         """Counts of sorted distinct keys, zero for those that were not seen in training."""
         out = np.zeros((len(keys), width), np.int64)
         for b, at in enumerate(by_bucket(keys, self.buckets)):
+            if not len(at):
+                continue
             if (kind, b) not in self.files:
-                names = [os.path.join(self.folder, f"{kind}-{b}-{part}.npy") for part in ("keys", "counts")]
-                self.files[kind, b] = tuple(np.load(n, mmap_mode="r") for n in names) if os.path.exists(
-                    names[0]) else (np.empty(0, np.uint64), np.empty((0, width), np.uint32))
+                self.files[kind, b] = _mapped(_path(self.folder, kind, b))
             known, counts = self.files[kind, b]
-            if len(at) and len(known):
+            if len(known):
                 place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
                 out[at] = np.where((known[place] == keys[at])[:, None], counts[place], 0)
         return out
@@ -167,12 +197,12 @@ class Model:
         words, of = np.unique(tokens, return_inverse=True)
         count = self.look_up(WORDS, words)[:, 0]
         base = np.log10((count + 0.5) / (self.train_tokens + 0.5 * (self.distinct + 1)))
-        pairs, pair_of = np.unique(pair_keys(before, tokens), return_inverse=True)
+        pairs, at, pair_of = np.unique(pair_keys(before, tokens), return_index=True, return_inverse=True)
         seen = self.look_up(PAIRS, pairs)[:, 0]
-        halves = np.unique(np.concatenate([pairs >> HIGH, pairs & np.uint64(0xFFFFFFFF)]))
+        halves = np.unique(np.concatenate([before[at], tokens[at]]))
         sides = self.look_up(SIDES, halves, SIDE_COLUMNS)
-        first = sides[np.searchsorted(halves, pairs >> HIGH)]
-        preceding = sides[np.searchsorted(halves, pairs & np.uint64(0xFFFFFFFF)), 4]
+        first = sides[np.searchsorted(halves, before[at])]
+        preceding = sides[np.searchsorted(halves, tokens[at]), 4]
         lower = np.maximum(preceding - self.side_discounts[np.minimum(preceding, 3)],
                            0) / self.distinct_pairs + self.unseen
         total = np.maximum(first[:, 0], 1)
@@ -194,29 +224,29 @@ def shared_folder(spark: SparkSession) -> str:
 def count_model(docs: DataFrame, folder: str | None = None) -> Model:
     """Count the texts of ``docs`` and store the model's arrays in ``folder``."""
     folder = folder or shared_folder(docs.sparkSession)
-    buckets = max(MIN_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(MIN_BUCKETS, size // BUCKET_BYTES)
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         """Keep one bucket of words or pairs; pairs also give what is known of their two words."""
         kind, bucket = group["kind"].iloc[0], int(group["bucket"].iloc[0])
-        keys, counts = _merge(group, SIDE_COLUMNS if kind == SIDES else 1)
-        _store(folder, kind, bucket, keys, counts)
+        keys, words, counts = _merge(group, kind)
+        _store(_path(folder, kind, bucket), keys, counts)
         measured = counts[:, 4][counts[:, 4] > 0] if kind == SIDES else counts[:, 0]
         rows = [(kind, -1, b"", b"", len(measured), int(measured.sum()), _times_seen(measured))]
         if kind == PAIRS:
             seen = counts[:, 0]
-            after = np.column_stack([seen, seen == 1, seen == 2, seen > 2, np.zeros(len(seen), bool)])
-            ahead = np.zeros((len(seen), SIDE_COLUMNS), np.int64)
-            ahead[:, 4] = 1
-            parts = [summed(keys >> HIGH, after.astype(np.int64)), summed(keys & np.uint64(0xFFFFFFFF), ahead)]
-            both = summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-            rows += [(*row, 0, 0, [0] * 4) for row in _dealt(SIDES, *both, buckets)]
-        return pd.DataFrame(rows, columns=["kind", "bucket", "keys", "counts", "n", "total", "times"])
+            sides = np.zeros((2, len(seen), SIDE_COLUMNS), np.int64)
+            sides[0, :, :4] = np.column_stack([seen, seen == 1, seen == 2, seen > 2])
+            sides[1, :, 4] = 1
+            named, both, _ = summed(words.ravel(), sides.reshape(-1, SIDE_COLUMNS))
+            rows += [(*row, 0, 0, [0] * 4) for row in _dealt(SIDES, named, named[None], both, buckets)]
+        return pd.DataFrame(rows, columns=["kind", "bucket", "words", "counts", "n", "total", "times"])
 
     schema = f"{_DEALT}, n long, total long, times array<long>"
     counted = materialize(docs.select(whole_text("text").alias("text")).mapInArrow(lambda b: _count(b, buckets), _DEALT)
                           .groupBy("kind", "bucket").applyInPandas(store, schema), "ngram-counts")
-    sides = materialize(counted.where("bucket >= 0").select("kind", "bucket", "keys", "counts")
+    sides = materialize(counted.where("bucket >= 0").select("kind", "bucket", "words", "counts")
                         .groupBy("kind", "bucket").applyInPandas(store, schema), "ngram-sides")
     totals = (counted.where("bucket < 0").unionByName(sides).groupBy("kind")
               .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
