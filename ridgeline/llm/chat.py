@@ -99,12 +99,13 @@ def in_pieces(rows: DataFrame, size: int) -> DataFrame:
     Only stretches with more rows than that are sorted and numbered as a whole.
     """
     keys = ["key", "stretch"]
-    crowded = F.broadcast(materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-                                      .where(F.col("n") > size).drop("n"), "crowded-stretches"))
+    # Both small tables are stored, so Spark knows their size and can split a crowded stretch in the joins.
+    crowded = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size).drop("n"),
+                          "crowded-stretches")
     # The row id spreads equal rows over several partitions.
     order = [F.col(c).asc_nulls_last() for c in [*keys, "number", "known", "role", "text", "row"]]
     placed = with_positions(rows.join(crowded, keys).withColumn("row", F.monotonically_increasing_id()), order)
-    starts = F.broadcast(placed.groupBy(*keys).agg(F.min("pos").alias("start")))
+    starts = materialize(placed.groupBy(*keys).agg(F.min("pos").alias("start")), "crowded-starts")
     piece = F.floor((F.col("pos") - F.col("start")) / F.lit(size)).cast("long")
     return (rows.join(crowded, keys, "left_anti").withColumn("piece", F.lit(0).cast("long"))
             .unionByName(placed.join(starts, keys).withColumn("piece", piece).select(*rows.columns, "piece")))
