@@ -74,12 +74,21 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Bytes of an array, compressed as a whole: frequent words recur too far apart for Spark's own small blocks."""
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()
+
+
 def _dealt(kind: str, keys: np.ndarray, words: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
     """Rows ``(kind, bucket, words, counts)``, one for each bucket that has any keys.
 
     ``words`` has a row for each word of a key: one, or two for pairs.
     """
-    return [(kind, b, words[:, at].tobytes(), _narrow(counts[at]).tobytes())
+    return [(kind, b, _packed(words[:, at]), _packed(_narrow(counts[at])))
             for b, at in enumerate(by_bucket(keys, buckets)) if len(at)]
 
 
@@ -117,7 +126,7 @@ def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
 def _merge(group: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of a bucket in order, their words (a row for each word of a key) and their counts."""
     words, counts = [], []
-    for named, times in zip(group["words"], group["counts"]):
+    for named, times in zip(group["words"].map(_unpacked), group["counts"].map(_unpacked)):
         words.append(np.frombuffer(named, np.uint64).reshape(2 if kind == PAIRS else 1, -1))
         n = words[-1].shape[1] * (SIDE_COLUMNS if kind == SIDES else 1)
         counts.append(np.frombuffer(times, f"u{len(times) // n}").astype(np.int64).reshape(words[-1].shape[1], -1))
