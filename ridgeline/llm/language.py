@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,12 @@ ITERATIONS = 15
 SIZE_BITS = 12
 ROWS_AT_ONCE = 200
 UNKNOWN = "und"
+#: A text is in a learned language if its trigrams take at most so many bits each in the code of one.  Texts of
+#: learned languages take 8 to 11, those of others and random letters mostly 11.5 to 14.  Short texts vary more.
+MOST_BITS = 11.2
+SHORT_TEXT_BITS = 3.0
+#: Languages with fewer documents in the sample are too little known to tell what is not written in them.
+ENOUGH_DOCUMENTS = 100
 #: Families of common languages; a language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ["en", "de", "nl", "sv", "da", "no", "nb", "nn", "is", "af", "lb", "yi"],
@@ -88,6 +95,20 @@ class LanguageModel:
         self.family_bias = np.zeros(len(self.families))
         self.pair_weights = np.zeros((1 << SIZE_BITS, len(self.pairs)))
         self.pair_bias = np.zeros(len(self.pairs))
+        self.trigram_bits = np.zeros((1 << SIZE_BITS, len(languages)))
+        self.scarce: list[str] = []
+
+    def learn_trigrams(self, language: str, documents: int, sums: np.ndarray) -> None:
+        """Take the code lengths of a language's trigrams from the sums of their shares in its documents."""
+        shares = sums + 0.02
+        self.trigram_bits[:, self.languages.index(language)] = -np.log2(shares / shares.sum())
+        if documents < ENOUGH_DOCUMENTS:
+            self.scarce.append(language)
+
+    def is_learned(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether texts of ``sizes`` bytes with these features resemble any learned language."""
+        bits = (rows ** 2 @ self.trigram_bits.astype(np.float32)).min(axis=1)
+        return bits <= MOST_BITS + SHORT_TEXT_BITS / np.sqrt(np.maximum(sizes, 1))
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language number and score from 0 to 1 for each row of features."""
@@ -118,6 +139,9 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(tasks)
             .select("lang", array_to_vector(trigram_array(whole_text("text"))).alias("features")).persist())
     model = LanguageModel(sorted(r.lang for r in chosen.select("lang").distinct().collect()))
+    # One row per language; the squares of a document's features are the shares of its trigrams.
+    for lang, n, norm in rows.groupBy("lang").agg(F.count(F.lit(1)), Summarizer.normL2(F.col("features"))).collect():
+        model.learn_trigrams(lang, n, norm.toArray() ** 2)
     number = F.array_position(F.lit(model.languages).cast("array<string>"), F.col("lang")) - 1
     if len(model.families) > 1:
         family = F.get(F.lit(model.family_of.tolist()), number.cast("int")).cast("double")
@@ -134,23 +158,31 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang`` and ``score``; ``und`` with score 0 for a text without letters or a model without languages."""
-    @F.arrow_udf("struct<lang:string,score:double>")
+    """Struct of ``lang``, ``score`` and ``learned``: whether the text resembles a learned language at all.
+
+    That is ``und``, 0 and false for a text without letters.  A model without
+    languages predicts ``und`` with score 0 and counts all texts with letters as learned.
+    """
+    @F.arrow_udf("struct<lang:string,score:double,learned:boolean>")
     def run(texts: pa.Array) -> pa.Array:
         names = np.array([*model.languages, UNKNOWN], object)
-        found, scores = [np.empty(0, int)], [np.empty(0)]
+        found, scores, learned = [np.empty(0, int)], [np.empty(0)], [np.empty(0, bool)]
         if model.languages:
+            sizes, at = pc.binary_length(texts).to_numpy(zero_copy_only=False), 0
             for rows in trigram_features(texts):
                 best, score = model.predict(rows)
                 found.append(best)
                 scores.append(score)
+                learned.append(model.is_learned(rows, sizes[at:at + len(rows)]))
+                at += len(rows)
         else:
-            found, scores = [np.zeros(len(texts), int)], [np.zeros(len(texts))]
+            found, scores, learned = [np.zeros(len(texts), int)], [np.zeros(len(texts))], [np.ones(len(texts), bool)]
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False).astype(bool)
         best = np.where(lettered, np.concatenate(found), len(names) - 1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()),
-                                           pa.array(np.where(lettered, np.concatenate(scores), 0.0))],
-                                          ["lang", "score"])
+                                           pa.array(np.where(lettered, np.concatenate(scores), 0.0)),
+                                           pa.array(lettered & np.concatenate(learned))],
+                                          ["lang", "score", "learned"])
 
     return run(whole_text(text))
 

@@ -2,8 +2,37 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
+#: Vocabularies made up for the test.
+ENGLISH, FRENCH = "the which through would window thought", "le que toujours serait fenêtre pensée"
+
+
+def test_only_learned_languages_stay(spark):
+    draw = random.Random(4)
+
+    def text(words: str) -> str:
+        return " ".join(draw.choices(words.split(), k=40))
+
+    rows = [(i, text(ENGLISH), "en") if i % 2 else (i, text(FRENCH), "fr") for i in range(240)]
+    noise = " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(60))
+    odd = [(500, noise, None), (501, None, "en"), (502, "12 34 $", "en"), (503, text(ENGLISH), None), (503, text(FRENCH), None),
+           (None, text(FRENCH), None), (504, "ikkunan takana ajateltiin silti", "fi")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.lang) for r in kept.collect()]
+    want = [(i, lang) for i, _, lang in rows] + [(503, "en"), (503, "fr"), (None, "fr"), (504, "fi")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_language_stage_without_any_stated(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "7", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(1, "some text", None)]
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
+
 
 def test_near_copies_from_80_percent(spark):
     # Texts made up for the test: 100 shingles each, of which every changed word replaces five.
