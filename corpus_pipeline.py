@@ -34,10 +34,18 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; a missing ``lang`` becomes the predicted one."""
-    found = docs.withColumn("__found", predicted_language(F.col("text"), fit_languages(docs)))
-    kept = found.where(F.col("__found.lang") != UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "__found.lang")).select(*docs.columns)
+    """Drop documents without any letter or in no language that the documents themselves teach.
+
+    Documents that state a language with too few examples to judge by are kept.
+    A missing ``lang`` becomes the predicted one, and stays missing if no
+    document states any.  Rows that repeat an id are judged each by its own text.
+    """
+    model = fit_languages(docs)
+    found = docs.withColumn("__found", predicted_language(F.col("text"), model))
+    scarce = F.coalesce(F.col("lang").isin(model.scarce), F.lit(False)) & F.col("text").rlike(r"\p{L}")
+    predicted = F.nullif("__found.lang", F.lit(UNKNOWN))
+    return (found.where(F.col("__found.learned") | scarce).withColumn("lang", F.coalesce("lang", predicted))
+            .select(*docs.columns))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
