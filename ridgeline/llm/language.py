@@ -34,7 +34,7 @@ UNKNOWN = "und"
 #: A text is in a learned language if its trigrams take at most so many bits each in the code of one.  Texts of
 #: learned languages take 8 to 11, those of others and random letters mostly 11.5 to 14.  Short texts vary more.
 MOST_BITS = 11.2
-SHORT_TEXT_BITS = 3.0
+SHORT_TEXT_BITS = 8.0
 #: Languages with fewer documents in the sample are too little known to tell what is not written in them.
 ENOUGH_DOCUMENTS = 100
 #: Families of common languages; a language that is not listed is a family of its own.
