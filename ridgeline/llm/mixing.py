@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
+from .quality import fit_quality, quality_score
 from .words import whole_text, word_count
 
 MAX_EPOCHS = 3
 SLICE_ROWS = 4096
 WEIGHT_CYCLE = 3
+LEAST_WEIGHT = 0.05
 
 
-def text_quality(text: Column) -> Column:
-    """Sampling weight from 0.05 to 1: the squared share of characters that are not symbols."""
-    symbols = F.length(text) - F.length(F.regexp_replace(text, r"[!-&*+/<-@\[-`{-~]+", ""))
-    return F.greatest(F.lit(0.05), F.pow(1 - symbols / F.greatest(F.length(text), F.lit(1)), F.lit(2.0)))
+def quality_weight(docs: DataFrame, labels: DataFrame) -> Column:
+    """Sampling weight from 0.05 to 1 for rows of ``docs``: the chance that a text is good, as ``labels.quality`` teaches.
+
+    Without labels of both kinds all texts weigh the same.
+    """
+    model = fit_quality(docs.select("doc_id", "text", "n_chars"), labels)
+    return F.greatest(F.lit(LEAST_WEIGHT), quality_score(F.col("text"), F.col("n_chars"), model))
 
 
 def source_targets(sizes: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -95,6 +100,7 @@ def mix_sources(df: DataFrame, size: Column, weight: Column, doc_id: str = "doc_
 
 def source_mix_report(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its source's target and the words the mix takes from it."""
-    text = whole_text("text")
-    mixed = mix_sources(read_table(spark, root, "documents"), word_count(text), text_quality(text))
+    docs = read_table(spark, root, "documents")
+    weight = quality_weight(docs, read_table(spark, root, "labels"))
+    mixed = mix_sources(docs, word_count(whole_text("text")), weight)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "times")

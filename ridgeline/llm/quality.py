@@ -103,15 +103,21 @@ def _sparse_arrays(texts: pa.Array, lengths: pa.Array) -> pa.Array:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL):
-    """Factorisation machine for ``labels.quality`` from ``doc_id, text, n_chars``; None without both labels."""
+    """Factorisation machine for ``labels.quality`` from ``doc_id, text, n_chars``; None without both labels.
+
+    The features are made in many tasks but lie in one sorted partition for the
+    fit, since sums over several would differ in their last digits from run to run.
+    """
     pass_long_texts(docs.sparkSession)
     chosen = sample_by_label(labels.where(F.col("quality").isin(0, 1)), "quality", per_label)
     # Two labels of per_label ids each at most, so they can go to every task.
     found = _sparse_arrays(whole_text("text"), F.col("n_chars").cast("long"))
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     rows = (docs.join(F.broadcast(chosen), "doc_id").repartition(tasks)
-            .select(F.col("quality").cast("double").alias("label"), found.alias("x"))
-            .select("label", _vector("x.columns", "x.values").alias("features")).persist())
+            .select("doc_id", F.xxhash64("text", "n_chars").alias("content"), F.col("quality").cast("double").alias("label"),
+                    found.alias("x"))
+            .select("doc_id", "content", "label", _vector("x.columns", "x.values").alias("features"))
+            .repartition(1).sortWithinPartitions("doc_id", "content", "label").persist())
     model = None
     if rows.select("label").distinct().count() == 2:
         model = FMClassifier(factorSize=FACTORS, maxIter=80, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7).fit(rows)

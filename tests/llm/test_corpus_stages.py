@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 #: Vocabularies made up for the test.
@@ -44,7 +46,7 @@ def test_near_copies_from_80_percent(spark):
     assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {1, 3}
 
 
-def test_rows_with_missing_and_repeated_ids(spark):
+def test_rows_with_missing_and_repeated_ids(spark, tmp_dir):
     # Rows made up for the test: missing and repeated ids, with equal texts and with texts of their own.
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c", "d"))
     rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (5, four), (6, one)]
@@ -52,6 +54,7 @@ def test_rows_with_missing_and_repeated_ids(spark):
     for stage in (corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies):
         kept = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
         assert len(kept) == 4 and set(kept) == {(6, one), (None, two), (5, three), (5, four)}
-    distinct = docs.distinct().where("doc_id IS NULL OR doc_id = 5")
-    mixed = corpus_pipeline.mixed_sources(spark, distinct, "").collect()
+    distinct = docs.distinct().where("doc_id IS NULL OR doc_id = 5").withColumn("n_chars", F.length("text"))
+    spark.createDataFrame([(5, 1), (None, 0)], "doc_id long, quality int").write.parquet(f"{tmp_dir}/labels.parquet")
+    mixed = corpus_pipeline.mixed_sources(spark, distinct, tmp_dir).collect()
     assert {(r.doc_id, r.text) for r in mixed} == {(None, one), (None, two), (5, three), (5, four)}

@@ -1,10 +1,12 @@
-"""Source targets against step-by-step resharing, and what the mix takes."""
+"""Source targets against step-by-step resharing, and which documents the mix takes."""
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ridgeline.llm import mixing
@@ -44,3 +46,41 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(sum(r.taken for r in own) - target) <= 30
         assert all(r.taken <= 3 * r.size for r in own)
     assert mixing.mix_sources(df.limit(0), F.lit(1), F.lit(1.0)).count() == 0
+
+
+def drawn(sizes: dict[int, int], weights: dict[int, float], target: float, seed: int = 17) -> dict[int, int]:
+    """Times each document of one source is taken, by sorting all keys and filling the budget in that order."""
+    key = {}
+    for i in sizes:
+        h = xxhash.xxh64_intdigest(i.to_bytes(8, "little"), 42)
+        uniform = (xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), h) % 2**52 + 0.5) / 2**52
+        key[i] = -math.log(uniform) / weights[i]
+    epochs, earlier, times = int(target // sum(sizes.values())), 0, {}
+    for i in sorted(sizes, key=key.get):
+        times[i] = epochs + (sizes[i] > 0 and earlier + sizes[i] / 2 <= target - epochs * sum(sizes.values()))
+        earlier += sizes[i]
+    return times
+
+
+def test_documents_are_taken_by_weighted_keys(spark):
+    draw = random.Random(8)
+    rows = [(i, draw.choice("aaaabc"), draw.randrange(40), draw.choice([0.05, 0.5, 1.0])) for i in range(9000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, words int, weight double")
+    got = {r.doc_id: r for r in mixing.mix_sources(df, F.col("words"), F.col("weight")).collect()}
+    for source in "abc":
+        own = [r for r in rows if r[1] == source]
+        want = drawn({r[0]: r[2] for r in own}, {r[0]: r[3] for r in own}, got[own[0][0]].target)
+        assert {r[0]: got[r[0]].times for r in own} == want
+
+
+def test_better_texts_weigh_more(spark):
+    # Texts made up for the test.
+    draw = random.Random(5)
+    words = ["the which through would window thought", "buy now free click win $$$"]
+    rows = [(i, " ".join(draw.choices(words[i % 2].split(), k=20)), None) for i in range(200)] + [(900, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
+    weigh = lambda known: [r.w for r in docs.select(mixing.quality_weight(docs, known).alias("w")).collect()]
+    got = weigh(labels)
+    assert min(got[100:200:2]) > max(got[101:200:2]) and min(got) >= mixing.LEAST_WEIGHT
+    assert got == weigh(labels) and set(weigh(labels.limit(0))) == {0.5}
