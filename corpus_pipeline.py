@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.exact_dedup import equal_texts
 from ridgeline.llm.language import UNKNOWN, fit_languages, predicted_language
-from ridgeline.llm.mixing import mix_sources, text_quality
+from ridgeline.llm.mixing import mix_sources, quality_weight
 from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.pieces import default_model_path, encode_and_decode
 from ridgeline.llm.words import whole_text, word_count
@@ -71,10 +71,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of the words.
 
-    Rows that repeat an id or have none are drawn each on its own.
+    Documents like those that the ``labels`` table calls good tend to be taken
+    earlier.  Rows that repeat an id or have none are drawn each on its own.
     """
-    keyed, text = with_row_keys(docs), whole_text("text")
-    times = (mix_sources(keyed, word_count(text), text_quality(text), "__key").where("times > 0")
+    keyed, weight = with_row_keys(docs), quality_weight(docs, read_table(spark, sf_dir, "labels"))
+    times = (mix_sources(keyed, word_count(whole_text("text")), weight, "__key").where("times > 0")
              .select(F.col("doc_id").alias("__key"), F.col("times").alias("__times")))
     return (keyed.join(times, "__key").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
             .select(*docs.columns))
