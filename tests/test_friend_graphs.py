@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from ridgeline.operators import graph
@@ -39,6 +40,15 @@ def test_suggestions_equal_set_intersections(spark, seed, hubs, block):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("highest", [2, 50])
+def test_places_of_the_largest_counts(highest):
+    """Paths are counted in arrays, whose largest entries must be those of a plain sort, ties included."""
+    for size in (3, 700, 5000):
+        counts = np.random.default_rng(size).integers(0, highest, size)
+        want = [i for i in sorted(range(size), key=lambda i: (-counts[i], i)) if counts[i]][:10]
+        assert graph._most_counted(counts, 10).tolist() == want
+
+
 def test_friends_with_the_whole_list(spark):
     """User 0 shares hubs 100 to 102 with everyone and is friends with the first of them; a longer list is needed."""
     hubs = [100, 101, 102]

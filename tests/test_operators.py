@@ -284,7 +284,7 @@ def test_relational_helpers(spark):
     assert r.drop_missing(df, ["genres", "w"]).count() == 1
     assert [x[0] for x in r.cast_columns(df, {"n": "int"}).select("n").collect()] == [1, None, 3]
     renamed = r.rename_columns(spark.createDataFrame([(1,)], "`seats per row` int"))
-    assert renamed.columns == ["num_of_doors"]
+    assert renamed.columns == ["seats_per_row"]
     lines = spark.createDataFrame([("a\tb\t",), ("a",), ("a\tb\tc\td\te\tf",)], "line string")
     assert r.filter_field_count(lines, "line", "\t", lo=2, hi=5).count() == 1
     ends = r.head_tail(spark.range(12).withColumnRenamed("id", "k"), ["k"], 5)
