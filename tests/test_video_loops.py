@@ -90,3 +90,20 @@ def test_sets_liked_together(spark, tmp_dir):
     got = movies.movies_liked_together(spark, tmp_dir, percent=5).collect()
     assert {tuple(r.movies): r.likers for r in got} == want and len(got) > 20
     assert all(r.share == r.likers / len(likes) for r in got)
+
+
+def test_steps_store_numbers_instead_of_names(spark, monkeypatch):
+    """Long names must not be written again in every step."""
+    kinds = set()
+
+    def stored(df, label, store=graph.materialize):
+        if label in ("spread", "loops", "alone"):
+            kinds.update(kind for _, kind in df.dtypes)
+        return store(df, label)
+
+    monkeypatch.setattr(graph, "materialize", stored)
+    edges = spark.createDataFrame([("a" * 99, "b" * 99), ("b" * 99, "a" * 99), ("b" * 99, "c")], "src string, dst string")
+    vertices = edges.select("src").union(edges.select("dst")).toDF("id")
+    got = {tuple(r) for r in graph.strongly_connected(vertices.distinct(), edges).collect()}
+    assert got == {("a" * 99, "a" * 99, 2), ("b" * 99, "a" * 99, 2), ("c", "c", 1)}
+    assert kinds and "string" not in kinds
