@@ -3,9 +3,11 @@
 Posts arrive late, repeatedly and in any order, and the delivery with the
 smallest sequence number counts.  Two queries share the work:
 
-1. One state per post id remembers the delivery that counts so far.  When an
+1. A state remembers for each post id the delivery that counts so far.  When an
    earlier one turns up, it takes the old tags back and counts the new ones.
-   Both go to a table of changes, which is written exactly once.
+   Both go to a table of changes, which is written exactly once.  Ids are dealt
+   into ``GROUPS`` states, since a call for every single post takes far longer
+   than the work on it.
 2. One state per day and tag adds the changes up.
 
 Both resume from their checkpoints, and any cut into batches ends in the same counts.
@@ -26,19 +28,25 @@ from .sources import write_batch
 from .tags import tags_of, written_posts
 
 CHANGES_SCHEMA = "day int, tags string, change int"
+STATE_SCHEMA = "ids array<long>, seqs array<long>, days array<int>, tags array<string>"
+GROUPS = 1 << 14
 
 
-def counted_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counts that new deliveries of one post make."""
-    old = best = state.get if state.exists else None
+def counted_deliveries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the counts that new deliveries of a group of posts make."""
+    best = {post: rest for post, *rest in zip(*state.get)} if state.exists else {}
+    old = {}
     for frame in frames:
-        first = frame.iloc[frame["seq"].argmin()]
-        if best is None or first["seq"] < best[0]:
-            best = int(first["seq"]), int(first["day"]), first["tags"]
-    if best is not old:
-        state.update(best)
-        changes = [(best[1], best[2], 1)] + ([(old[1], old[2], -1)] if old else [])
-        yield pd.DataFrame([c for c in changes if c[1]], columns=["day", "tags", "change"])
+        for post, *delivery in zip(*(frame[name].tolist() for name in ("id", "seq", "day", "tags"))):
+            known = best.get(post)
+            if known is None or delivery[0] < known[0]:
+                old.setdefault(post, known)
+                best[post] = delivery
+    if old:
+        state.update(tuple(map(list, zip(*((post, *delivery) for post, delivery in best.items())))))
+        changes = [(*best[post][1:], 1) for post in old] + [(*known[1:], -1) for known in old.values() if known]
+        if changes := [c for c in changes if c[1]]:
+            yield pd.DataFrame(changes, columns=["day", "tags", "change"])
 
 
 def start_counted_posts(posts_stream: DataFrame, work: str, available_now: bool = False,
@@ -47,8 +55,8 @@ def start_counted_posts(posts_stream: DataFrame, work: str, available_now: bool
     # No tag holds a line feed, so it can separate them.
     posts = written_posts(posts_stream).where(F.col("text").isNotNull()).select(
         "id", "seq", F.unix_date(utc_date("created_at")).alias("day"), F.array_join(tags_of("text"), "\n").alias("tags"))
-    changes = posts.groupBy("id").applyInPandasWithState(
-        counted_delivery, CHANGES_SCHEMA, "seq long, day int, tags string", "append", "NoTimeout")
+    changes = posts.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS))).groupBy("group").applyInPandasWithState(
+        counted_deliveries, CHANGES_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
     writer = changes.writeStream.format("parquet").option("path", f"{work}/changes").option(
         "checkpointLocation", f"{work}/posts-checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
