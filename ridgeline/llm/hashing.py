@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # the arrays made from a slice take many times its size
+KEPT_POWERS = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 _random = np.random.Generator(np.random.PCG64(20))
 _CODES = _random.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -37,7 +38,7 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
         factor = pow(_BASE, -1, 1 << 64) if inverse else _BASE
         out = np.full(max(n, SLICE_BYTES), factor, np.uint64)
         out[0] = 1
-        if n > 8 * SLICE_BYTES:
+        if n > KEPT_POWERS:
             return np.cumprod(out, dtype=np.uint64)
         _powers[name] = np.cumprod(out, dtype=np.uint64)
     return _powers[name][:n]

@@ -116,8 +116,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL):
     rows = (docs.join(F.broadcast(chosen), "doc_id").repartition(tasks)
             .select("doc_id", F.xxhash64("text", "n_chars").alias("content"), F.col("quality").cast("double").alias("label"),
                     found.alias("x"))
-            .select("doc_id", "content", "label", _vector("x.columns", "x.values").alias("features"))
-            .repartition(1).sortWithinPartitions("doc_id", "content", "label").persist())
+            .repartition(1).sortWithinPartitions("doc_id", "content", "label")
+            # After the exchange: two Python functions in one task would each take a worker process.
+            .select("doc_id", "content", "label", _vector("x.columns", "x.values").alias("features")).persist())
     model = None
     if rows.select("label").distinct().count() == 2:
         model = FMClassifier(factorSize=FACTORS, maxIter=80, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7).fit(rows)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ridgeline.llm import language, quality
+from ridgeline.llm.hashing import text_slices
 
 #: Vocabularies made up for the test; en/de and fr/es share a family.
 WORDS = {"en": "the which through would window thought", "de": "der nicht zwischen würde fenster gedacht",
@@ -56,3 +57,11 @@ def test_language_on_new_texts(spark):
     assert [got[i].lang for i in (900, 901, 902, 903)] == ["und", "und", "und", "de"]
     nothing = language.fit_languages(df.limit(0))
     assert df.select(language.predicted_language(F.col("text"), nothing).alias("f")).where("f.lang <> 'und'").count() == 0
+
+
+def test_texts_are_worked_on_in_small_slices():
+    """Arrays for each byte of a slice must not fill a worker's memory."""
+    texts = pa.array(["word " * 200] * 3000)
+    slices = list(text_slices(texts))
+    assert max(len(data) for _, _, data, _ in slices) <= 1 << 18
+    assert [first for first, *_ in slices[1:]] == [end for _, end, *_ in slices[:-1]] and slices[-1][1] == 3000
