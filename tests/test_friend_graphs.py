@@ -86,6 +86,26 @@ def test_strengths_equal_a_plain_peel(spark, seed, hubs):
     assert dict(map(tuple, got)) == plain_strengths(friends_of(edges))
 
 
+@pytest.mark.parametrize("size", [40, 300])
+def test_strengths_across_blocks(spark, size):
+    edges = random_graph(4, hubs=4) | {(5000 + i, 5001 + i) for i in range(30)}
+    got = graph.core_numbers(spark.createDataFrame(list(edges), "a long, b long"), links_a_block=size).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_strengths(friends_of(edges)).items())
+
+
+def test_a_chain_of_falls_takes_few_rounds(spark, monkeypatch):
+    """Everyone in a chain falls to 1 right after their neighbour; a stored table for each fall would be 100."""
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda df, label: stored.append(label) or df.localCheckpoint())
+    chain = spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")
+    assert {r.strength for r in graph.core_numbers(chain).collect()} == {1}
+    assert len(stored) < 5
+
+
+def test_no_circles(spark):
+    assert graph.core_numbers(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_circles_of_all_users(spark, scale):
     root = os.path.join(data_dir(), scale)
