@@ -16,10 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.tokens import space_tokens
 from ..operators.text import words_by_length
+from ..session import session_settings
 from .sources import batch_start, read_batches, start_fan_out, stream_files
 
 COUNTS_SCHEMA = "batch_start timestamp, word string, n bigint"
 LENGTHS_SCHEMA = "batch_start timestamp, length int, words array<string>"
+# A micro-batch's files are listed and planned on the driver, so their number is bounded.
+FILES_A_BATCH = 100_000
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for folders of many small files: a few tasks a core list them, and a task reads some hundreds.
+
+    Spark's defaults are a task for each file listed, up to 10,000, and one for every 32 files read.
+    """
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k"}
 
 
 def tokenized(lines: DataFrame, seconds: int = 3, ts: str = "landed_at") -> DataFrame:
@@ -34,10 +46,10 @@ def batch_word_counts(tokens: DataFrame) -> DataFrame:
 
 def start_landing_word_counts(spark: SparkSession, folder: str, checkpoint: str, counts_out: str,
                               lengths_out: str | None = None, seconds: int = 3,
-                              available_now: bool = False) -> StreamingQuery:
+                              available_now: bool = False, files_a_batch: int = FILES_A_BATCH) -> StreamingQuery:
     """Start the per-interval word count (and optionally words-by-length) stream
     over text files landing in ``folder``."""
-    return start_interval_word_counts(stream_files(spark, folder), "landed_at", checkpoint, counts_out,
+    return start_interval_word_counts(stream_files(spark, folder, files_a_batch), "landed_at", checkpoint, counts_out,
                                       lengths_out, seconds, available_now)
 
 
@@ -69,12 +81,13 @@ def read_words_by_length(spark: SparkSession, lengths_out: str) -> DataFrame:
 
 
 def landing_word_counts(spark: SparkSession, folder: str, work: str, seconds: int = 3,
-                        with_lengths: bool = False) -> tuple[DataFrame, DataFrame | None]:
+                        with_lengths: bool = False, files_a_batch: int = FILES_A_BATCH) -> tuple[DataFrame, DataFrame | None]:
     """Replay a landed folder to completion and return the published outputs."""
     counts_out, lengths_out = f"{work}/counts", (f"{work}/lengths" if with_lengths else None)
-    query = start_landing_word_counts(spark, folder, f"{work}/checkpoint", counts_out, lengths_out, seconds,
-                                      available_now=True)
-    query.awaitTermination()
+    with session_settings(spark, small_file_settings(spark)):
+        query = start_landing_word_counts(spark, folder, f"{work}/checkpoint", counts_out, lengths_out, seconds,
+                                          available_now=True, files_a_batch=files_a_batch)
+        query.awaitTermination()
     counts = read_word_counts(spark, counts_out)
     lengths = read_words_by_length(spark, lengths_out) if lengths_out else None
     return counts, lengths

@@ -113,6 +113,25 @@ def test_trending_state_carries_over_micro_batches(spark, tmp_dir):
     assert len([n for n in os.listdir(os.path.join(work, "top")) if n.startswith("v=")]) >= 3
 
 
+def test_landed_files_over_several_batches(spark, tmp_dir):
+    """Made-up files, two to an interval, read five at a time: an interval's counts add up over its batches."""
+    from ridgeline.streaming import files
+    os.makedirs(f"{tmp_dir}/landed")
+    for i in range(12):
+        with open(f"{tmp_dir}/landed/{i}.txt", "w") as out:
+            out.write(f"to be  or{i % 2}\nto\n")
+        os.utime(f"{tmp_dir}/landed/{i}.txt", (1_770_000_000 + i // 2 * 3 + i % 2,) * 2)
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    counts, lengths = files.landing_word_counts(spark, f"{tmp_dir}/landed", f"{tmp_dir}/work", with_lengths=True, files_a_batch=5)
+    assert len([n for n in os.listdir(f"{tmp_dir}/work/counts") if n.startswith("batch_id=")]) == 3
+    assert spark.conf.get(key) == before
+    got = Counter((r.word, r.n) for r in counts.collect())
+    assert got == {("to", 4): 6, ("be", 2): 6, ("", 2): 6, ("or0", 1): 6, ("or1", 1): 6}
+    assert Counter((r.length, tuple(r.words)) for r in lengths.collect()) == {
+        (0, ("", "")): 6, (2, ("be", "be", "to", "to", "to", "to")): 6, (3, ("or0", "or1")): 6}
+
+
 def test_checkpointed_state_equals_published_counts(spark, tmp_dir):
     from ridgeline.streaming import tags
     root = os.path.join(data_dir(), "odd")
