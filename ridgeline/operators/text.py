@@ -82,13 +82,17 @@ def words_by_length(tokens: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     Tokens are first counted per (key, word) so a frequent word travels once per
     partition; the list is rebuilt from the counts with ``array_repeat``.
     """
-    counted = tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("__n"))
-    with_len = counted.withColumn("length", F.char_length("word").cast("int"))
+    return counted_words_by_length(count_tokens(tokens, keys=keys), keys)
+
+
+def counted_words_by_length(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`words_by_length` from the tokens' counts ``n`` per key and ``word``."""
+    with_len = counts.withColumn("length", F.char_length("word").cast("int"))
     grouped = with_len.groupBy(*keys, "length").agg(
-        F.array_sort(F.collect_list(F.struct("word", "__n"))).alias("__wc"))
+        F.array_sort(F.collect_list(F.struct("word", "n"))).alias("__wc"))
     return grouped.select(
         *keys, "length",
-        F.flatten(F.transform("__wc", lambda s: F.array_repeat(s["word"], s["__n"].cast("int")))).alias("words"))
+        F.flatten(F.transform("__wc", lambda s: F.array_repeat(s["word"], s["n"].cast("int")))).alias("words"))
 
 
 def single_space_words(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

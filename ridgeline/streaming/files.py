@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.tokens import space_tokens
-from ..operators.text import words_by_length
+from ..operators.text import counted_words_by_length
 from ..session import session_settings
 from .sources import batch_start, read_batches, start_fan_out, stream_files
 
@@ -58,14 +58,15 @@ def start_interval_word_counts(lines: DataFrame, ts: str, checkpoint: str, count
                                available_now: bool = False) -> StreamingQuery:
     """Per-interval word counts of any line stream with (line, ``ts``) columns.
 
-    One read of the source feeds both outputs: each micro-batch is persisted,
-    written to every output, then released.  Writes are per batch id and
+    One read of the source feeds both outputs: each micro-batch's words are
+    counted, the counts persisted, written to every output, then released.  Writes are per batch id and
     replace a retried batch, so the outputs are exactly-once.
     """
-    outputs = {counts_out: batch_word_counts}
+    outputs = {counts_out: lambda counts: counts}
     if lengths_out:
-        outputs[lengths_out] = lambda batch: words_by_length(batch, ("batch_start",))
-    return start_fan_out(tokenized(lines, seconds, ts), outputs, checkpoint, available_now, f"{seconds} seconds")
+        outputs[lengths_out] = lambda counts: counted_words_by_length(counts, ("batch_start",))
+    return start_fan_out(tokenized(lines, seconds, ts), outputs, checkpoint, available_now, f"{seconds} seconds",
+                         batch_word_counts)
 
 
 def read_word_counts(spark: SparkSession, counts_out: str) -> DataFrame:
