@@ -16,11 +16,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, materialize
 from .relational import running_totals, with_positions
+from .top_products import top_products
 
 HASH_RESOLUTION = 1_000_000
 
@@ -174,9 +175,7 @@ def recommend(known: DataFrame, seen: DataFrame, k: int, rank: int = 10, iterati
 
     ``known`` has columns (i=user, j=item, v=value), one row per pair, and
     ``seen`` the pairs (i, j) never to suggest.  Alternating least squares
-    factorises the values' distance from their mean.  A user who has seen n items
-    needs the best k + n; users are asked for in groups by the power of two
-    above n, so that one avid user doesn't lengthen everyone's list.
+    factorises the values' distance from their mean.
     """
     ensure_checkpoint_dir(known.sparkSession)
     users = with_positions(known.select("i").distinct(), [F.col("i")], "user")
@@ -190,15 +189,6 @@ def recommend(known: DataFrame, seen: DataFrame, k: int, rank: int = 10, iterati
     miss = F.col("v") - mean - F.col("prediction")
     error = model.transform(numbered).agg(F.sqrt(F.avg(miss * miss))).first()[0]
     hidden = materialize(seen.join(users, "i").join(items, "j").select("user", "item"), "seen-pairs")
-    reach = (users.select("user").join(hidden.groupBy("user").agg(F.count(F.lit(1)).alias("n")), "user", "left")
-             .select("user", F.ceil(F.log2(F.coalesce("n", F.lit(0)) + 1)).cast("int").alias("power")))
-    reach = materialize(reach, "seen-counts")
-    best = None
-    for power in sorted(row.power for row in reach.select("power").distinct().collect()):
-        part = (model.recommendForUserSubset(reach.where(F.col("power") == power), k + (1 << power))
-                .select("user", F.inline("recommendations")))
-        best = part if best is None else best.unionByName(part)
-    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "item"))
-    top = best.join(hidden, ["user", "item"], "left_anti").withColumn("rank", place).where(F.col("rank") <= k)
+    top = top_products(model.userFactors, model.itemFactors, hidden, k)
     return (top.join(users, "user").join(items, "item")
             .select("i", "rank", "j", (F.col("rating") + mean).alias("predicted")), error)

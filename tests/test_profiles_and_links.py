@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from ridgeline.operators import ml, relational
+import numpy as np
+
+from ridgeline.operators import ml, relational, top_products
 from ridgeline.plans import stocks, words
 from tests.oracle import assert_same, duck_connect
 
@@ -63,3 +65,25 @@ def test_recommendations_follow_planted_tastes(spark):
         assert all(a.predicted >= b.predicted for a, b in zip(own, own[1:]))
         liked = sum(i % 2 == user % 2 for i in left)
         assert sum(r.j % 2 == user % 2 for r in own) == min(liked, len(own))
+
+
+def test_most_items_are_ruled_out_by_their_length(spark):
+    """Three users and 300 items in parts of 50; one user has seen all but two items, one the 60 longest."""
+    chance = np.random.default_rng(3)
+    items = (chance.normal(size=(300, 4)) * np.linspace(4, 0.1, 300)[:, None]).astype(np.float32)
+    users = chance.normal(size=(3, 4)).astype(np.float32)
+    seen = {(1, i) for i in range(298)} | {(2, int(i)) for i in np.argsort(-np.linalg.norm(items, axis=1))[:60]}
+    vectors = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id int, features array<float>")
+               for rows in (users, items)]
+    found = top_products.top_products(*vectors, spark.createDataFrame([*seen], "user int, item int"), 5, 2, 50)
+    got = {u: [r.item for r in found.where(f"user = {u}").orderBy("rank").collect()] for u in range(3)}
+    products = users @ items.T
+    assert got == {u: [int(i) for i in np.argsort(-products[u]) if (u, int(i)) not in seen][:5] for u in range(3)}
+
+
+def test_search_stops_at_items_too_short_to_matter():
+    """No product with what follows the long items may be looked at: it is not a number."""
+    items = np.array([[9, 0], [8, 0], [1, 0], [np.nan, 0]], np.float32)
+    nothing = np.empty(0, np.int64)
+    top, found = top_products.best_in_part(np.array([[1, 0]], np.float32), np.array([-np.inf]), (nothing, nothing), items, 2, 1)
+    assert sorted(zip(top[0].tolist(), found[0].tolist())) == [(8, 1), (9, 0)]
