@@ -184,7 +184,8 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
                                            pa.array(lettered & np.concatenate(learned))],
                                           ["lang", "score", "learned"])
 
-    return run(whole_text(text))
+    # Spark may run a deterministic function twice, for a filter on its result and for the result itself.
+    return run.asNondeterministic()(whole_text(text))
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

@@ -27,10 +27,10 @@ from .words import pass_long_texts, whole_text
 MARKER = "▁"
 MARKED_WORD = re.compile(" *[^ ]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
-#: A task's table is emptied when it holds more words than this (some 100 MB).
-MAX_WORDS = 200_000
+#: A task's table is emptied when it holds more words than this (some 50 MB).
+MAX_WORDS = 100_000
 #: Text that is looked up at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def splits_at_markers(model: bytes) -> bool:
@@ -67,7 +67,8 @@ class ChunkTable:
     def _learn(self, words: list[str]) -> None:
         lone_marker = [self.processor.piece_to_id(MARKER)]
         ids = [own or lone_marker for own in self.processor.encode(words, num_threads=1)]
-        self.decoded += self.processor.decode(ids)
+        # Most words decode to themselves; one string then serves as both.
+        self.decoded += [word if word == text else text for word, text in zip(words, self.processor.decode(ids))]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(own) for own in ids])])
@@ -140,6 +141,9 @@ def encode_and_decode(df: DataFrame, model_path: str, text: str = "text", name:
         for texts in batches:
             done = [pa.StructArray.from_arrays(table.encode(part), ["ids", "decoded"]) for part in slices(texts)]
             yield pa.concat_arrays(done)
+            del done
+            # Arrow keeps what it has freed; over many batches that is more than the table.
+            pa.default_memory_pool().release_unused()
 
     return df.withColumn(name, run(whole_text(text)))
 

@@ -36,6 +36,16 @@ def test_language_stage_without_any_stated(spark):
     assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
 
 
+def test_language_is_predicted_once_per_text(spark, capsys):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(i, ENGLISH if i % 2 else FRENCH, "en" if i % 2 else "fr") for i in range(20)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_near_copies_from_80_percent(spark):
     # Texts made up for the test: 100 shingles each, of which every changed word replaces five.
     def text(*changed: int) -> str:

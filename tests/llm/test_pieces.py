@@ -6,9 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ridgeline.llm import pieces
+from ridgeline.llm.words import BYTES_PER_BATCH, pass_long_texts, size_in_bytes
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +55,18 @@ def test_rows(spark, model):
     assert sorted((r.doc_id, r.pieces.ids, r.pieces.decoded) for r in got) == sorted(
         zip([r[0] for r in rows], ids, decoded))
     assert pieces.with_digests(pieces.encode_and_decode(df.limit(0), pieces.default_model_path())).count() == 0
+
+
+def test_long_texts_come_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    pass_long_texts(spark)
+    size = 100_000
+    texts = spark.range(0, 60, numPartitions=1).select(F.repeat(F.lit("x"), size).alias("text"))
+    assert texts.select(F.max(batch_bytes("text"))).first()[0] <= BYTES_PER_BATCH + 2 * size
+
+
+def test_sizes_of_settings():
+    assert [size_in_bytes(s) for s in ("2048", "67108864b", "3k", "64m", "1GB")] == [2048, 64 << 20, 3072, 64 << 20, 1 << 30]
